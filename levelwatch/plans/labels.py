@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levelwatch.operators import evaluation as E
 from levelwatch.operators import labeling as L
+from levelwatch.operators import metrics as MT
 from levelwatch.operators import reports as R
 from levelwatch.operators.models import train_medians_frame
 from levelwatch.operators.profiles import profile_rows
@@ -109,3 +111,41 @@ def approx_hazard_threshold(spark: SparkSession, folder: str) -> DataFrame:
 def median_impute(spark: SparkSession, folder: str) -> DataFrame:
     rows = labelled(spark, folder).rows.where(F.col("split") == "train")
     return train_medians_frame(rows)
+
+
+# ---- model-free evaluation on a persistence score ---------------------------------------
+
+def persistence_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in scores for the test split: a logistic curve of the level's distance to the threshold."""
+    ds = labelled(spark, folder)
+    return E.persistence_scores(ds.rows.where(F.col("split") == "test"), ds.threshold)
+
+
+def _persistence(spark: SparkSession, folder: str) -> tuple[DataFrame, float | None]:
+    ds = labelled(spark, folder)
+    return materialize(E.persistence_scores(ds.rows.where(F.col("split") == "test"), ds.threshold)), ds.threshold
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.confusion_matrix(_persistence(spark, folder)[0])
+
+
+def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.binary_metrics(MT.confusion_matrix(_persistence(spark, folder)[0]))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.roc_auc(_persistence(spark, folder)[0], score="score")
+
+
+def per_class_report(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.per_class_report(_persistence(spark, folder)[0])
+
+
+def evidence_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The evidence report of the persistence score; also written as JSON with nulls kept."""
+    scored, threshold = _persistence(spark, folder)
+    report = MT.evidence_report(scored, "persistence", "level", 30, threshold, score="score")
+    out = run_dir(spark, "evidence_persistence")
+    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(out)
+    return report
