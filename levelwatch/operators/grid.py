@@ -161,10 +161,15 @@ def _interpolate_frame(grid: DataFrame, obs: DataFrame, key: str, columns: Seque
         local = local.withColumn(f"_p_{c}", F.last(_anchor(c), ignorenulls=True).over(up))
         local = local.withColumn(f"_n_{c}", F.last(_anchor(c), ignorenulls=True).over(down))
 
-    summary = obs.groupBy(key, "_chunk").agg(
+    observed = obs.groupBy(key, "_chunk").agg(
         *[F.min(_anchor(c)).alias(f"_first_{c}") for c in columns],
         *[F.max(_anchor(c)).alias(f"_last_{c}") for c in columns],
     )
+    # Every chunk of the station's range gets a summary row, including chunks that lie
+    # wholly inside a gap and so hold no observed bucket.
+    all_chunks = obs.groupBy(key).agg(F.min("_chunk").alias("_c0"), F.max("_chunk").alias("_c1")).select(
+        key, F.explode(F.sequence("_c0", "_c1")).alias("_chunk"))
+    summary = all_chunks.join(observed, [key, "_chunk"], "left")
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(key).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
