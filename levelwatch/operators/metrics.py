@@ -110,14 +110,17 @@ def _per_class_rows(df: DataFrame, label: str, prediction: str) -> DataFrame:
         F.sum(F.col("f1_score") * F.col("support")).alias("wf"),
     )
     total = F.col("n").cast("double")
+    def row(label, precision, recall, f1, order):
+        return F.struct(F.lit(label).alias("label"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1.cast("double").alias("f1_score"),
+                        F.col("n").cast("long").alias("support"), F.lit(order).alias("_o"))
+
+    none = F.lit(None).cast("double")
     extra = summary.select(F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"),
-                 F.try_divide(F.col("hits").cast("double"), total).alias("f1_score"),
-                 F.col("n").cast("long").alias("support"), F.lit(3).alias("_o")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n").cast("long"), F.lit(4)),
-        F.struct(F.lit("weighted avg"), F.try_divide(F.col("wp"), total), F.try_divide(F.col("wr"), total),
-                 F.try_divide(F.col("wf"), total), F.col("n").cast("long"), F.lit(5)),
+        row("accuracy", none, none, F.try_divide(F.col("hits").cast("double"), total), 3),
+        row("macro avg", F.col("mp"), F.col("mr"), F.col("mf"), 4),
+        row("weighted avg", F.try_divide(F.col("wp"), total), F.try_divide(F.col("wr"), total),
+            F.try_divide(F.col("wf"), total), 5),
     )).alias("r")).select("r.*").where(F.col("support") > 0)
     class_rows = rows.select("label", "precision", "recall", "f1_score", F.col("support").cast("long"),
                              F.col("label").cast("int").alias("_o"))

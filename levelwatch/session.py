@@ -81,3 +81,15 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
     """Join a dimension table, broadcasting it only when its size is proven small."""
     side = F.broadcast(dim) if is_small(dim, max_rows) else dim
     return fact.join(side, on, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it arrives in fewer partitions than slots.
+
+    A small table stored as one Parquet row group is read by one task; parsing it would
+    then run serially. Large inputs already arrive in many splits and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -18,7 +18,7 @@ from levelwatch.schema import (
     ALL_FLAGS, COLUMN_ALIASES, MEASUREMENTS, OPTIONAL_FLAG, READINGS_COLUMNS, REQUIRED_COLUMNS,
 )
 from levelwatch.operators.scans import running_max_before
-from levelwatch.session import join_dimension
+from levelwatch.session import join_dimension, spread
 
 PARSED_COLUMNS = REQUIRED_COLUMNS + [OPTIONAL_FLAG]
 
@@ -118,7 +118,7 @@ def line_fields(files: DataFrame, lines: DataFrame) -> DataFrame:
     width = files.select(F.max(F.size(F.split("header_line", ",")))).first()[0] or 1
     csv_schema = ", ".join(f"c{i} string" for i in range(width))
     positions = _header_positions(files)
-    joined = join_dimension(lines.select("file_name", "line_no", "line_text"), positions, "file_name")
+    joined = join_dimension(spread(lines.select("file_name", "line_no", "line_text")), positions, "file_name")
     # The parse runs inside a generator (inline of a one-element array): filters on the
     # parsed fields cannot be pushed below it, so each line is parsed once, not once per
     # field reference.
