@@ -12,6 +12,9 @@ ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 # Flag texts that mean 1 after stripping and upper-casing.
 TRUE_FLAG_TEXTS = ["TRUE", "1"]
+# Common spellings, decided by a hash lookup before the general strip-and-upper rule.
+TRUE_AS_WRITTEN = ["TRUE", "true", "True", "1"]
+FALSE_AS_WRITTEN = ["FALSE", "false", "False", "0", ""]
 
 
 def strip_ws(c: Column) -> Column:
@@ -36,8 +39,10 @@ def parse_number(text: Column) -> Column:
 
 def parse_flag(text: Column) -> Column:
     """1 if the stripped, upper-cased text is TRUE or 1, else 0 (NULL included)."""
+    general = F.when(F.upper(strip_ws(text)).isin(*TRUE_FLAG_TEXTS), F.lit(1)).otherwise(F.lit(0))
     return (
-        F.when(F.upper(strip_ws(text)).isin(*TRUE_FLAG_TEXTS), F.lit(1))
-        .otherwise(F.lit(0))
+        F.when(text.isin(*TRUE_AS_WRITTEN), F.lit(1))
+        .when(text.isNull() | text.isin(*FALSE_AS_WRITTEN), F.lit(0))
+        .otherwise(general)
         .cast("int")
     )

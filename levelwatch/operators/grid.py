@@ -156,10 +156,10 @@ def _interpolate_frame(grid: DataFrame, obs: DataFrame, key: str, columns: Seque
         return grid
     up = Window.partitionBy(key, "_chunk").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy(key, "_chunk").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, 0)
-    local = grid
-    for c in columns:
-        local = local.withColumn(f"_p_{c}", F.last(_anchor(c), ignorenulls=True).over(up))
-        local = local.withColumn(f"_n_{c}", F.last(_anchor(c), ignorenulls=True).over(down))
+    # All ascending windows first, then all descending ones: windows with one ordering
+    # share a single sort.
+    local = grid.withColumns({f"_p_{c}": F.last(_anchor(c), ignorenulls=True).over(up) for c in columns})
+    local = local.withColumns({f"_n_{c}": F.last(_anchor(c), ignorenulls=True).over(down) for c in columns})
 
     observed = obs.groupBy(key, "_chunk").agg(
         *[F.min(_anchor(c)).alias(f"_first_{c}") for c in columns],
