@@ -68,8 +68,8 @@ def split_cuts(rows: DataFrame, order_col: str = "_b", cuts: tuple[float, float]
     n = times.count()
     a = int(math.floor(n * cuts[0]))
     b = int(math.floor(n * cuts[1]))
-    last_train = int(order_statistic(times, "t", a - 1)) if a > 0 else None
-    last_valid = int(order_statistic(times, "t", b - 1)) if b > a else None
+    last_train = int(order_statistic(times, "t", a - 1, count=n)) if a > 0 else None
+    last_valid = int(order_statistic(times, "t", b - 1, count=n)) if b > a else None
     if last_valid is None and last_train is not None:
         last_valid = last_train
     return SplitCuts(n, a, b, last_train, last_valid)

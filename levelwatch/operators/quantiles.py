@@ -24,7 +24,7 @@ IN_TASK_LIMIT = 2_000_000
 SLICES = 64
 
 
-def _order_statistic(values: DataFrame, rank: int, limit: int) -> float:
+def _order_statistic(values: DataFrame, rank: int, limit: int, count: int | None = None) -> float:
     """The value at 0-based ``rank`` of the single non-null column ``x`` of ``values``.
 
     The search keeps a value range and the count of values below it. Each round cuts
@@ -32,6 +32,8 @@ def _order_statistic(values: DataFrame, rank: int, limit: int) -> float:
     in one pass and keeps the slice holding the rank. Runs of equal values at the range
     minimum are resolved directly, so heavy duplicates end the search early.
     """
+    if count is not None and count <= limit:
+        return float(values.orderBy("x").offset(rank).limit(1).first().x)
     lower, lower_open, upper = None, False, None  # range: x > or >= lower, x < upper
     below = 0
     fractions = [i / SLICES for i in range(1, SLICES)]
@@ -126,10 +128,11 @@ def exact_quantile(df: DataFrame, value: str, p: float, limit: int = IN_TASK_LIM
     return n, qs[0]
 
 
-def order_statistic(df: DataFrame, value: str, rank: int, limit: int = IN_TASK_LIMIT) -> float:
-    """The value at 0-based ``rank`` among the non-null ``value`` of ``df``."""
+def order_statistic(df: DataFrame, value: str, rank: int, limit: int = IN_TASK_LIMIT,
+                    count: int | None = None) -> float:
+    """The value at 0-based ``rank`` among the non-null ``value`` of ``df`` (``count`` of them, if known)."""
     values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    return _order_statistic(values, rank, limit)
+    return _order_statistic(values, rank, limit, count)
 
 
 def approx_percentiles(df: DataFrame, value: str, probabilities: Sequence[float], accuracy: int = 10_000) -> DataFrame:

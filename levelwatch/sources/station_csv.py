@@ -10,6 +10,8 @@ position its name has in that file's header.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,16 @@ from levelwatch.schema import (
     ALL_FLAGS, COLUMN_ALIASES, MEASUREMENTS, OPTIONAL_FLAG, READINGS_COLUMNS, REQUIRED_COLUMNS,
 )
 from levelwatch.operators.scans import running_max_before
-from levelwatch.session import join_dimension, spread
+from levelwatch.session import BROADCAST_MAX_ROWS, is_small, spread
 
 PARSED_COLUMNS = REQUIRED_COLUMNS + [OPTIONAL_FLAG]
 
 
+def join_dimension_side(dim: DataFrame) -> DataFrame:
+    """``dim`` marked for broadcast when its size is proven small."""
+    return F.broadcast(dim) if is_small(dim) else dim
+
+
 class StationCsvError(ValueError):
     """Raised when the export holds no station CSV or a header lacks required columns."""
 
@@ -66,6 +73,10 @@ def station_file_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def header_contract(files: DataFrame) -> DataFrame:
     """Per station CSV: required columns missing (in required order), frozen_high, extra columns."""
+    return _contract(files).drop("_width")
+
+
+def _contract(files: DataFrame) -> DataFrame:
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     known = F.array(*[F.lit(c) for c in PARSED_COLUMNS])
     names = header_names(F.col("header_line"))
@@ -74,6 +85,7 @@ def header_contract(files: DataFrame) -> DataFrame:
         .select("file_name", names.alias("names"))
         .select(
             "file_name",
+            F.size("names").alias("_width"),
             F.filter(required, lambda r: ~F.array_contains(F.col("names"), r)).alias("missing_columns"),
             F.array_contains(F.col("names"), F.lit(OPTIONAL_FLAG)).alias("has_frozen_high"),
             F.filter(F.col("names"), lambda n: ~F.array_contains(known, n)).alias("extra_columns"),
@@ -82,18 +94,31 @@ def header_contract(files: DataFrame) -> DataFrame:
     )
 
 
-def check_headers(files: DataFrame, max_reported: int = 100) -> None:
+@dataclass
+class HeaderSummary:
+    """What one pass over the file table learns: station CSV count and widest header."""
+
+    station_csvs: int
+    widest: int
+
+
+def check_headers(files: DataFrame, max_reported: int = 100) -> HeaderSummary:
     """Fail if no station CSV exists, or if any header lacks required columns.
 
     The error names each invalid file and its missing columns (up to ``max_reported``).
+    One aggregation gives the counts and the widest header; invalid files are fetched
+    only when there are some.
     """
-    contract = header_contract(files)
-    if contract.limit(1).count() == 0:
+    contract = _contract(files)
+    stats = contract.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("bad"),
+                         F.max("_width").alias("w")).first()
+    if stats.n == 0:
         raise StationCsvError("no station CSV (*.csv) found in the export")
-    bad = contract.where(~F.col("valid")).select("file_name", "missing_columns").limit(max_reported).collect()
-    if bad:
+    if stats.bad:
+        bad = contract.where(~F.col("valid")).select("file_name", "missing_columns").limit(max_reported).collect()
         detail = "; ".join(f"{r.file_name}: missing {', '.join(r.missing_columns)}" for r in bad)
         raise StationCsvError(f"station CSV files lack required columns: {detail}")
+    return HeaderSummary(stats.n, stats.w)
 
 
 def _header_positions(files: DataFrame) -> DataFrame:
@@ -109,16 +134,21 @@ def _header_positions(files: DataFrame) -> DataFrame:
     )
 
 
-def line_fields(files: DataFrame, lines: DataFrame) -> DataFrame:
+def line_fields(files: DataFrame, lines: DataFrame, summary: HeaderSummary | None = None) -> DataFrame:
     """Station CSV lines with each parsed column's raw text, located through the file's header.
 
     Columns: file_name, line_no, station_id, has_frozen_high, and ``<column>_text`` for the
     11 required columns and frozen_high; text is as written minus surrounding quotes, '' when empty.
     """
-    width = files.select(F.max(F.size(F.split("header_line", ",")))).first()[0] or 1
+    if summary is None:
+        width = files.select(F.max(F.size(F.split("header_line", ",")))).first()[0] or 1
+        positions = join_dimension_side(_header_positions(files))
+    else:
+        width = summary.widest or 1
+        positions = _header_positions(files)
+        positions = F.broadcast(positions) if summary.station_csvs <= BROADCAST_MAX_ROWS else positions
     csv_schema = ", ".join(f"c{i} string" for i in range(width))
-    positions = _header_positions(files)
-    joined = join_dimension(spread(lines.select("file_name", "line_no", "line_text")), positions, "file_name")
+    joined = spread(lines.select("file_name", "line_no", "line_text")).join(positions, "file_name")
     # The parse runs inside a generator (inline of a one-element array): filters on the
     # parsed fields cannot be pushed below it, so each line is parsed once, not once per
     # field reference.
@@ -160,9 +190,8 @@ def ingest_station_tables(files: DataFrame, lines: DataFrame, validate: bool = T
 
     Repeated lines stay repeated; extra columns are dropped; frozen_high is 0 where a file lacks it.
     """
-    if validate:
-        check_headers(files)
-    return typed_lines(line_fields(files, lines)).where(F.col("time").isNotNull()).select(*READINGS_COLUMNS)
+    summary = check_headers(files) if validate else None
+    return typed_lines(line_fields(files, lines, summary)).where(F.col("time").isNotNull()).select(*READINGS_COLUMNS)
 
 
 def dropped_time_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
