@@ -77,10 +77,15 @@ def logistic_regression(n_train: int) -> LogisticRegression:
 
 
 def random_forest(seed: int = SEED) -> RandomForestClassifier:
-    """300 bootstrap trees, depth 10, 5 rows per leaf, 4 features tried per split, Gini."""
+    """300 bootstrap trees, depth 10, 5 rows per leaf, 4 features tried per split, Gini.
+
+    A larger node-statistics budget lets each pass over the data grow more nodes, and
+    cached node ids spare re-walking the trees; neither changes the fitted forest.
+    """
     return RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=300, maxDepth=10, minInstancesPerNode=5,
         featureSubsetStrategy="4", impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=seed,
+        maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 
