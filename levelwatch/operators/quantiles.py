@@ -17,13 +17,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 IN_TASK_LIMIT = 2_000_000
 SLICES = 64
 
 
+def _rank_in_task(values: DataFrame, rank: int) -> float:
+    """The value at 0-based ``rank`` of a range proven small: ranked in one task, one row returned."""
+    w = Window.orderBy("x")
+    row = values.select("x", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == rank + 1).first()
+    return float(row.x)
+
+
 def _order_statistic(values: DataFrame, rank: int, limit: int, count: int | None = None) -> float:
     """The value at 0-based ``rank`` of the single non-null column ``x`` of ``values``.
 
@@ -33,7 +40,7 @@ def _order_statistic(values: DataFrame, rank: int, limit: int, count: int | None
     minimum are resolved directly, so heavy duplicates end the search early.
     """
     if count is not None and count <= limit:
-        return float(values.orderBy("x").offset(rank).limit(1).first().x)
+        return _rank_in_task(values, rank)
     lower, lower_open, upper = None, False, None  # range: x > or >= lower, x < upper
     below = 0
     fractions = [i / SLICES for i in range(1, SLICES)]
@@ -52,7 +59,7 @@ def _order_statistic(values: DataFrame, rank: int, limit: int, count: int | None
         if st.mn == st.mx:
             return float(st.mn)
         if st.n <= limit:
-            return float(part.orderBy("x").offset(target).limit(1).first().x)
+            return _rank_in_task(part, target)
         cuts = sorted(set([c for c in st.cuts if st.mn < c < st.mx] + [st.mx]))
         counts = part.agg(
             F.count_if(F.col("x") <= F.lit(st.mn)).alias("at_min"),
