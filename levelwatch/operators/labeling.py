@@ -93,16 +93,30 @@ class LabelledDataset:
         return self.rows.select(*LABELLED_COLUMNS)
 
 
-def build_labelled_dataset(grid: DataFrame, percentile: float = HAZARD_PERCENTILE) -> LabelledDataset:
-    """Label a feature grid (``feature_grid(..., keep_internal=True)``) and split it.
+def label_rows(grid: DataFrame, cuts: SplitCuts, threshold: float | None) -> DataFrame:
+    """Labelable grid rows with their split and hazard target."""
+    with_split = labelable(grid).withColumn("split", cuts.label(F.col("_b")))
+    target = (F.col("future_level") >= F.lit(threshold)).cast("int") if threshold is not None else F.lit(None).cast("int")
+    return with_split.withColumn("target", target)
+
+
+def split_and_threshold(grid: DataFrame, percentile: float = HAZARD_PERCENTILE,
+                        checkpoint: bool = True) -> tuple[SplitCuts, float | None, int]:
+    """Cut points, hazard threshold and train row count of a feature grid.
 
-    The labelable rows are checkpointed once, since the cut points, the threshold and
-    the final table each read them.
+    The labelable rows are read by several small jobs; with ``checkpoint`` they are
+    written once first (unneeded when the grid is itself a stored table).
     """
-    rows = materialize(labelable(grid))
+    rows = labelable(grid)
+    rows = materialize(rows) if checkpoint else rows
     cuts = split_cuts(rows)
-    with_split = rows.withColumn("split", cuts.label(F.col("_b")))
-    train_rows, threshold = hazard_threshold(with_split.where(F.col("split") == "train"), percentile)
-    target = (F.col("future_level") >= F.lit(threshold)).cast("int") if threshold is not None else F.lit(None).cast("int")
-    labelled = with_split.withColumn("target", target)
-    return LabelledDataset(labelled, cuts, threshold, train_rows)
+    train = rows.where(cuts.label(F.col("_b")) == "train")
+    train_rows, threshold = hazard_threshold(train, percentile)
+    return cuts, threshold, train_rows
+
+
+def build_labelled_dataset(grid: DataFrame, percentile: float = HAZARD_PERCENTILE,
+                           checkpoint: bool = True) -> LabelledDataset:
+    """Label a feature grid (``feature_grid(..., keep_internal=True)``) and split it."""
+    cuts, threshold, train_rows = split_and_threshold(grid, percentile, checkpoint)
+    return LabelledDataset(label_rows(grid, cuts, threshold), cuts, threshold, train_rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,28 @@ from levelwatch.operators import reports as R
 from levelwatch.operators.models import train_medians_frame
 from levelwatch.operators.profiles import profile_rows
 from levelwatch.operators.quantiles import approx_percentiles
-from levelwatch.plans.stations import station_feature_grid
+from levelwatch.plans.stages import stage_dir, stage_record
+from levelwatch.plans.stations import STATION_TABLES, station_feature_grid
 from levelwatch.schema import FEATURE_COLUMNS, HAZARD_PERCENTILE, PROFILE_PROBABILITIES
 from levelwatch.session import materialize, run_dir
 from levelwatch.sources.tables import write_parquet
 
 
 def labelled(spark: SparkSession, folder: str) -> L.LabelledDataset:
-    """Build the labelled dataset from the export in ``folder``."""
-    return L.build_labelled_dataset(station_feature_grid(spark, folder))
+    """The labelled dataset of the export in ``folder``: the stored feature grid, labelled.
+
+    Cut points and threshold are computed once per input and kept as a stage record.
+    """
+    grid = station_feature_grid(spark, folder)
+
+    def compute() -> dict:
+        cuts, threshold, train_rows = L.split_and_threshold(grid, checkpoint=False)
+        return {"cuts": asdict(cuts), "threshold": threshold, "train_rows": train_rows}
+
+    record = stage_record(spark, f"{stage_dir(spark, folder, STATION_TABLES)}/label_record", compute)
+    cuts = L.SplitCuts(**record["cuts"])
+    rows = L.label_rows(grid, cuts, record["threshold"])
+    return L.LabelledDataset(rows, cuts, record["threshold"], record["train_rows"])
 
 
 def _threshold_frame(spark: SparkSession, ds: L.LabelledDataset) -> DataFrame:
@@ -50,16 +65,16 @@ def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def future_level_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every grid row with its future level and the target against the train threshold."""
-    grid = materialize(station_feature_grid(spark, folder))
-    ds = L.build_labelled_dataset(grid)
+    grid = station_feature_grid(spark, folder)
+    ds = labelled(spark, folder)
     target = (F.col("future_level") >= F.lit(ds.threshold)).cast("int")
     return grid.select("station_id", "time", "level_signal", "future_level", target.alias("target"))
 
 
 def station_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's latest grid level, its 30-minute change and whether it is at or above the threshold."""
-    grid = materialize(station_feature_grid(spark, folder))
-    ds = L.build_labelled_dataset(grid)
+    grid = station_feature_grid(spark, folder)
+    ds = labelled(spark, folder)
     latest = grid.groupBy("station_id").agg(
         F.max_by(F.struct("time", "level_signal", "level_diff_6"), "time").alias("r")
     ).select("station_id", "r.*").where(F.col("level_signal").isNotNull())
@@ -81,14 +96,14 @@ def hazard_rate_by_station_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hazard_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    grid = materialize(station_feature_grid(spark, folder))
-    ds = L.build_labelled_dataset(grid)
+    grid = station_feature_grid(spark, folder)
+    ds = labelled(spark, folder)
     return R.hazard_episodes(grid, ds.threshold)
 
 
 def daily_station_levels(spark: SparkSession, folder: str) -> DataFrame:
-    grid = materialize(station_feature_grid(spark, folder))
-    ds = L.build_labelled_dataset(grid)
+    grid = station_feature_grid(spark, folder)
+    ds = labelled(spark, folder)
     return R.daily_station_levels(grid, ds.threshold)
 
 

@@ -12,6 +12,7 @@ from levelwatch.operators.tail import tail_features as _tail_features
 from levelwatch.schema import (
     ALL_FLAGS, CALENDAR_COLUMNS, DIFF_COLUMNS, LAG_COLUMNS, MEASUREMENTS, READINGS_DDL, ROLLING_COLUMNS,
 )
+from levelwatch.plans.stages import stage_dir, stage_table
 from levelwatch.session import run_dir
 from levelwatch.sources import station_csv as S
 from levelwatch.sources.tables import read_csv, read_table, write_csv, write_parquet
@@ -22,19 +23,30 @@ def station_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return read_table(spark, folder, "station_csv_files"), read_table(spark, folder, "station_csv_lines")
 
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed combined readings (validated headers), lazily."""
+STATION_TABLES = ["station_csv_files", "station_csv_lines"]
+
+
+def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed combined readings (validated headers), computed from the export tables."""
     files, lines = station_tables(spark, folder)
     return S.ingest_station_tables(files, lines)
 
 
+def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined readings stage table of ``folder``'s export (written on first use)."""
+    path = f"{stage_dir(spark, folder, STATION_TABLES)}/combined_readings"
+    return stage_table(spark, path, lambda: parse_readings(spark, folder))
+
+
 def station_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return G.resample_buckets(readings(spark, folder))
 
 
 def station_feature_grid(spark: SparkSession, folder: str, keep_internal: bool = True) -> DataFrame:
-    """The training feature grid with ``future_level`` (and internal ``_b``)."""
-    return G.feature_grid(station_buckets(spark, folder), keep_internal=keep_internal)
+    """The training feature grid with ``future_level`` and internal ``_b`` (a stage table)."""
+    path = f"{stage_dir(spark, folder, STATION_TABLES)}/feature_grid"
+    grid = stage_table(spark, path, lambda: G.feature_grid(station_buckets(spark, folder), keep_internal=True))
+    return grid if keep_internal else grid.drop("_b")
 
 
 # ---- ingest and data quality -------------------------------------------------------------
@@ -42,7 +54,7 @@ def station_feature_grid(spark: SparkSession, folder: str, keep_internal: bool =
 def ingest_station_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every station CSV into the combined readings table, write it (overwrite) and return it."""
     out = run_dir(spark, "combined_readings")
-    write_parquet(readings(spark, folder), out)
+    write_parquet(parse_readings(spark, folder), out)
     return spark.read.schema(READINGS_DDL).parquet(out)
 
 
@@ -113,23 +125,23 @@ def interpolate_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_features(spark: SparkSession, folder: str) -> DataFrame:
-    g = G.feature_grid(station_buckets(spark, folder), horizon=None)
+    g = station_feature_grid(spark, folder)
     return g.select("station_id", "time", "is_observed", *MEASUREMENTS, *ALL_FLAGS, "level_signal",
                     *LAG_COLUMNS, *DIFF_COLUMNS, *ROLLING_COLUMNS, *CALENDAR_COLUMNS)
 
 
 def lag_diff_features(spark: SparkSession, folder: str) -> DataFrame:
-    g = G.feature_grid(station_buckets(spark, folder), horizon=None)
+    g = station_feature_grid(spark, folder)
     return g.select("station_id", "time", "level_signal", *LAG_COLUMNS, *DIFF_COLUMNS)
 
 
 def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
-    g = G.feature_grid(station_buckets(spark, folder), horizon=None)
+    g = station_feature_grid(spark, folder)
     return g.select("station_id", "time", *ROLLING_COLUMNS)
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
-    g = G.dense_grid(station_buckets(spark, folder))
+    g = station_feature_grid(spark, folder)
     return g.select("station_id", "time", hour_utc(F.col("time")).alias("hour"),
                     day_of_week_utc(F.col("time")).alias("day_of_week"))
 
