@@ -5,8 +5,7 @@ has handed out, so a restart neither re-reads nor skips a file). Each micro-batc
 reads its new files, validates their headers and appends their typed readings under
 its batch id; a rerun of an unfinished batch overwrites that batch's output.
 
-Only the header line of each new file is read on the driver, to match fields by name;
-the data lines are read and parsed by Spark tasks with the batch ingest operators.
+Parsing is the batch ingest of ``levelwatch.sources.csv_directory``.
 """
 
 from __future__ import annotations
@@ -16,43 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from levelwatch.schema import READINGS_DDL
-from levelwatch.sources.station_csv import ingest_station_tables
-
-
-def _decode(uri: F.Column) -> F.Column:
-    """File URI to a plain path: percent-decoding that keeps a literal '+'."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def _first_line(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return line or ""
-
-
-def ingest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Typed readings of the given station CSV files (validated, as the batch ingest)."""
-    names = [p.rsplit("/", 1)[-1] for p in paths]
-    files = spark.createDataFrame([(n, _first_line(spark, p)) for n, p in zip(names, paths)],
-                                  "file_name string, header_line string")
-    text = (
-        spark.read.text(paths)
-        .select(F.element_at(F.split(_decode(F.col("_metadata.file_path")), "/"), -1).alias("file_name"),
-                F.col("value").alias("line_text"))
-    )
-    lines = (
-        text.join(F.broadcast(files), "file_name")
-        .where(F.col("line_text") != F.col("header_line"))
-        .select("file_name", F.monotonically_increasing_id().alias("line_no"), "line_text")
-    )
-    return ingest_station_tables(files, lines)
+from levelwatch.sources.csv_directory import decode_uri, ingest_files
 
 
 def start_station_ingest(
@@ -74,7 +37,7 @@ def start_station_ingest(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.p for r in batch.select(_decode(F.col("path")).alias("p")).collect()]
+        paths = [r.p for r in batch.select(decode_uri(F.col("path")).alias("p")).collect()]
         if not paths:
             return
         ingest_files(spark, paths).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
