@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelwatch.functions.bands import nan_to_null
@@ -118,3 +118,47 @@ def approx_distinct_sensors_per_hour(readings: DataFrame, rsd: float = 0.01) ->
             F.approx_count_distinct("sensor_id", rsd).cast("double").alias("distinct_sensors"),
         )
     )
+
+
+def read_jdbc_readings(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str],
+    as_of: dt.datetime,
+    lookback_hours: float = SCORING_LOOKBACK_HOURS,
+    slices: int = 8,
+    table: str = "sensor_reading",
+) -> DataFrame:
+    """Recent readings from a database table, read in ``slices`` parallel time ranges.
+
+    Each slice is one ``WHERE time_stamp >= a AND time_stamp < b`` query (the last slice
+    has no upper bound, as the lookback has none), so the database filters and Spark
+    reads the slices in parallel.
+    """
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    start = as_of - dt.timedelta(hours=lookback_hours)
+    step = (as_of - start) / slices
+    bounds = [start + step * i for i in range(slices)]
+    fmt = "%Y-%m-%d %H:%M:%S.%f%z"
+    predicates = [
+        f"time_stamp >= '{a.strftime(fmt)}' AND time_stamp < '{b.strftime(fmt)}'" for a, b in zip(bounds, bounds[1:])
+    ] + [f"time_stamp >= '{bounds[-1].strftime(fmt)}'"]
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """A dimension or history table from the database (filters on it are pushed down)."""
+    return spark.read.jdbc(url, table, properties=properties)
+
+
+def insert_predictions_jdbc(predictions: DataFrame, url: str, properties: dict[str, str],
+                            table: str = "prediction") -> None:
+    """Append predictions to the database table in one transaction.
+
+    The JDBC writer commits once per partition; the rows (at most one per station) are
+    written from a single partition so the insert is all or nothing. For a ``jsonb``
+    column, PostgreSQL needs ``stringtype=unspecified`` in ``properties``.
+    """
+    (predictions.select("location_id", "time_stamp", "risk_score", "risk_level", "predicted_hazard_ts", "meta_json")
+     .coalesce(1).write.mode("append").option("batchsize", 1000).jdbc(url, table, properties=properties))
