@@ -61,3 +61,10 @@ def test_run_counts_consistent(spark, folder):
     assert counts.stations_built + counts.stations_skipped == gate.count() == counts.stations_fetched
     assert counts.predictions_kept + counts.predictions_skipped == counts.stations_built
     assert counts.predictions_inserted == counts.predictions_kept
+
+
+def test_combined_readings_csv_round_trip_is_exact(spark, folder):
+    back = stations.combined_readings_round_trip(spark, folder)
+    original = stations.readings(spark, folder)
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
