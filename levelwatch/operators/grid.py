@@ -112,6 +112,9 @@ def _grid_frame(
             F.explode(F.sequence(F.floor(F.col("_lo") / chunk_lit), F.floor(F.col("_hi") / chunk_lit)))
             .alias("_chunk"),
         )
+        # One row per (station, chunk): spread them before generating their buckets, so a
+        # long-lived station's grid keys are generated by many tasks.
+        .repartition(key, "_chunk")
         .select(
             key, "_chunk", *keep_first,
             F.explode(F.sequence(
