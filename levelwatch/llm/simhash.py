@@ -15,11 +15,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from levelwatch.llm.hashing import mixed, word_hashes
 from levelwatch.llm.texts import text_of, utf8
 from levelwatch.sources.tables import read_table
 
@@ -29,27 +29,14 @@ _PART = 1 << 16
 _ARROW = pa.struct([("high", pa.int64()), ("low", pa.int64())])
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 500_000:
-            self[word] = value
-        return value
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def _bits(terms: np.ndarray) -> np.ndarray:
-    return np.unpackbits(np.stack([_mixed(terms), _mixed(~terms)], 1).view(np.uint8), axis=1)
+    return np.unpackbits(np.stack([mixed(terms), mixed(~terms)], 1).view(np.uint8), axis=1)
 
 
-def _fingerprint(text: bytes, hashes: _WordHashes) -> np.ndarray:
+def _fingerprint(text: bytes) -> np.ndarray:
     words = text.lower().split()
     h = np.zeros(len(words) + 2, np.uint64)  # zeros mark both ends of the text
-    h[1:-1] = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    h[1:-1] = word_hashes(words)
     terms, counts = np.unique(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:], return_counts=True)
     weights = 1 + np.log(counts)
     ones = np.zeros(BITS)  # weight of the terms whose bit is set
@@ -63,9 +50,8 @@ def _fingerprint(text: bytes, hashes: _WordHashes) -> np.ndarray:
 @F.arrow_udf(StructType([StructField("high", LongType()), StructField("low", LongType())]))
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The 128-bit fingerprint of whole texts, as two longs. Null and empty texts share one."""
-    hashes = _WordHashes()
     for texts in batches:
-        found = np.array([_fingerprint(t, hashes) for t in utf8(texts)], np.int64).reshape(-1, 2)
+        found = np.array([_fingerprint(t) for t in utf8(texts)], np.int64).reshape(-1, 2)
         yield pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], fields=list(_ARROW))
 
 
