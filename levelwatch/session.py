@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -41,13 +42,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Where the setting is absent (local runs and tests), a fresh temporary folder is
-    made once per application and registered as the checkpoint folder.
+    Where the setting is absent, a local session gets a fresh temporary folder, made once
+    per application and registered as the checkpoint folder. On a cluster that folder
+    would not be shared, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     app = spark.sparkContext.applicationId
     if app not in _local_work_dirs:
         path = tempfile.mkdtemp(prefix="levelwatch-")
