@@ -3,7 +3,7 @@
 A shard file is a sequence of records: the payload's length (8 bytes, little endian), the
 masked CRC-32C of those 8 bytes, the payload, and the masked CRC-32C of the payload; this
 is the framing of TFRecord files. A payload holds one document's token ids as unsigned
-32-bit little-endian integers. The index is a Parquet table with one row per record, so
+little-endian integers, of 16 bits if all ids of the tokenizer fit, else of 32. The index is a Parquet table with one row per record, so
 records can be read in any order, for example shuffled, without scanning the shards.
 """
 
@@ -36,7 +36,7 @@ _MEMO_WORDS = 800_000
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
 _PLAIN_WORD = re.compile(f"([A-Za-z{_ACCENTED}{_ACCENTED[:-2].upper()}]+)([.,]?)")
 _ENTRY = pa.schema([("doc_id", pa.int64()), ("shard", pa.string()), ("offset", pa.int64()),
-                    ("n_tokens", pa.int64()), ("start_in_shard", pa.int64())])
+                    ("n_tokens", pa.int64()), ("id_bytes", pa.int32()), ("start_in_shard", pa.int64())])
 
 
 def frame(payloads: list[bytes]) -> list[bytes]:
@@ -55,9 +55,10 @@ def unframe(records: list[bytes]) -> list[bytes]:
 
 
 class _Encoder:
-    """Token ids of whole texts, as unsigned 32-bit little-endian integers."""
+    """Token ids of whole texts, as unsigned little-endian integers of 2 or 4 bytes."""
 
-    def __init__(self, model: str, by_word: bool):
+    def __init__(self, model: str, by_word: bool, id_bytes: int):
+        self.id_kind, self.letter_kind = (f"<u{id_bytes}", "H" if id_bytes == 2 else "I")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(model)
         self.by_word = by_word
@@ -88,18 +89,18 @@ class _Encoder:
 
     def _letters(self, word: str) -> bytes:
         pieces = self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))
-        return array("I", [p.id for p in pieces]).tobytes()
+        return array(self.letter_kind, [p.id for p in pieces]).tobytes()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.id_kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int | None = END_ID,
                         by_word: bool = False) -> DataFrame:
     """Encode the whole texts and write them to ``folder`` in ascending doc_id order; returns the index.
 
-    The index has doc_id, shard (file), offset, n_tokens and start (tokens of all documents
-    before this one). ``end_id`` is appended to every document; None appends nothing.
+    The index has doc_id, shard (file), offset, n_tokens, id_bytes (width of an id) and start
+    (tokens of all documents before this one). ``end_id`` is appended to every document; None appends nothing.
     Documents without id come first, equal ids are ordered by text, and each repeated row
     is a record of its own. A null text has no ids but the end id. No documents give an
     empty index. Other columns are ignored.
@@ -111,11 +112,13 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str,
     model = Path(tokenizer_file).read_text(encoding="utf-8")
     # A Python worker keeps what it reads from a broadcast, so it builds its encoder once.
     shared = documents.sparkSession.sparkContext.broadcast({"model": model})
-    end = b"" if end_id is None else struct.pack("<I", end_id)
+    largest = max(Tokenizer.from_str(model).get_vocab_size(with_added_tokens=True) - 1, end_id or 0)
+    id_bytes = 2 if largest < 1 << 16 else 4
+    end = b"" if end_id is None else end_id.to_bytes(id_bytes, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["model"], by_word)
+            shared.value["encoder"] = _Encoder(shared.value["model"], by_word, id_bytes)
         encoder = shared.value["encoder"]
         shard = f"{folder}/{attempt_name('tokens')}.records"
         file, offset, start = None, 0, 0
@@ -127,8 +130,8 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str,
                 rows = []
                 for doc_id, record in zip(part["doc_id"].to_pylist(), frame(payloads), strict=True):
                     file.write(record)
-                    n_tokens = (len(record) - 16) // 4
-                    rows.append((doc_id, shard, offset, n_tokens, start))
+                    n_tokens = (len(record) - 16) // id_bytes
+                    rows.append((doc_id, shard, offset, n_tokens, id_bytes, start))
                     offset, start = offset + len(record), start + n_tokens
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ENTRY.types)], schema=_ENTRY)
         if file:
@@ -136,7 +139,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str,
 
     ordered = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
                .repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text"))
-    kinds = "doc_id long, shard string, offset long, n_tokens long, start_in_shard long"
+    kinds = "doc_id long, shard string, offset long, n_tokens long, id_bytes int, start_in_shard long"
     ordered.mapInArrow(write, kinds).write.parquet(f"{folder}/entries")
 
     entries = documents.sparkSession.read.parquet(f"{folder}/entries")
@@ -145,7 +148,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str,
     shards = (entries.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
               .select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_start")))
     index = entries.join(shards, "shard").select(
-        "doc_id", "shard", "offset", "n_tokens", (F.col("shard_start") + F.col("start_in_shard")).alias("start"))
+        "doc_id", "shard", "offset", "n_tokens", "id_bytes", (F.col("shard_start") + F.col("start_in_shard")).alias("start"))
     index.write.parquet(f"{folder}/index")
     return read_index(documents.sparkSession, folder)
 
@@ -156,7 +159,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_records(index: DataFrame) -> DataFrame:
-    """The index rows with ``ids``: the token ids as stored, 4 bytes each, checksums verified.
+    """The index rows with ``ids``: the token ids, 4 bytes each, little endian; checksums are verified.
 
     Rows are read in the order they have within their partition, so an index that was
     shuffled gives shuffled documents. Other columns of the index stay;
@@ -171,12 +174,14 @@ def read_token_records(index: DataFrame) -> DataFrame:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
                 records = []
-                for shard, offset, n_tokens in zip(*(batch[c].to_pylist() for c in ("shard", "offset", "n_tokens")), strict=True):
+                widths = batch["id_bytes"].to_pylist()
+                for shard, offset, n_tokens, width in zip(*(batch[c].to_pylist() for c in ("shard", "offset", "n_tokens")), widths, strict=True):
                     if shard != name:
                         name, file = shard, open_shared(shard)
                     file.seek(offset)
-                    records.append(file.read(16 + 4 * n_tokens))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(unframe(records), pa.binary())], [*batch.schema.names, "ids"])
+                    records.append(file.read(16 + width * n_tokens))
+                ids = [np.frombuffer(p, f"<u{width}").astype("<u4").tobytes() for p, width in zip(unframe(records), widths, strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"])
 
     return index.mapInArrow(read, schema)
 
