@@ -28,7 +28,7 @@ from levelwatch.sources.tables import read_table
 WINDOW_WORDS = 20
 
 _MARKS = "id long, text_hash long, marks binary"
-_ENTRY = np.dtype([("hash", "<u8"), ("check", "<u4"), ("id", "<i8"), ("start", "<i4"), ("text_hash", "<i8")])
+_ENTRY = np.dtype([("hash", "<u8"), ("check", "<u4"), ("id", "<i8"), ("start", "<i4"), ("text_hash", "<u4")])
 
 
 def _ordered(entries: np.ndarray, *fields: str) -> np.ndarray:
@@ -59,7 +59,7 @@ def repeated_windows(texts: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     runs = RunHashes(length)
     sketch = texts.sparkSession.sparkContext.broadcast(tuple(sketch_repeats(texts, lambda text: runs.of(word_hashes(text.split())), size)))
-    bucket_bits = min(16, max(5, (size >> 23).bit_length()))
+    bucket_bits = min(16, max(5, (size >> 26).bit_length()))
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, found = Sketch(*sketch.value), []
@@ -134,7 +134,7 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_WORDS, name: str =
     A column of that name is replaced; other columns stay.
     """
     keyed = documents.drop(name).withColumns({
-        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "_hash": F.xxhash64(text_of())})
+        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "_hash": F.crc32(text_of().cast("binary"))})
     marks = (repeated_windows(keyed.select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), text_of().alias("text")), length)
              .groupBy(F.col("id").alias("_mark_id"), F.col("text_hash").alias("_mark_hash")).agg(F.collect_list("marks").alias("_marks")))
 
