@@ -112,7 +112,10 @@ def _postings(classes: DataFrame) -> DataFrame:
     ranked = (posted.join(held, "key").groupBy("class").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys"))
               .where(F.size("keys") >= LEAST_AGREEING))
     prefix = F.slice("keys", F.lit(1), F.size("keys") - LEAST_AGREEING + 1)
-    return (ranked.select("class", F.explode(prefix).alias("k")).select("class", "k.key")
+    # The keys that come before in a class's own list tell a pair's first common key.
+    short = F.transform(prefix, lambda k: k["key"].bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    keyed = ranked.select("class", short.alias("keys"), F.posexplode(prefix).alias("at", "k"))
+    return (keyed.select("class", "k.key", F.slice("keys", F.lit(1), F.col("at")).alias("before"))
             .join(classes.select("class", "size", "shared", "sketch"), "class"))
 
 
@@ -136,14 +139,13 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Edges that connect all classes which similar pairs connect."""
     index = materialize(_postings(classes))
-    columns = ("class", "size", "shared", "sketch")
-    a, b = (F.struct(*(F.col(f"{side}.{c}") for c in columns)) for side in ("a", "b"))
+    columns = ("class", "size", "shared", "sketch", "before")
     can_be_similar = ((F.least("a.shared", "b.shared") >= _least_common(F.col("a.size") + F.col("b.size"), percent))
                       & (_agreeing("a.sketch", "b.sketch") >= LEAST_AGREEING))
 
     edited = (F.col("size") - F.col("shared")) / F.col("size")
-    centres = index.groupBy("key").agg(F.min(F.struct(edited.alias("edited"), *columns)).alias("a"))
-    met = (index.select("key", F.struct(*columns).alias("b")).join(centres, "key")
+    centres = index.groupBy("key").agg(F.min(F.struct(edited.alias("edited"), *columns[:4])).alias("a"))
+    met = (index.select("key", F.struct(*columns[:4]).alias("b")).join(centres, "key")
            .where((F.col("a.class") != F.col("b.class")) & can_be_similar)
            .groupBy(F.col("b.class").alias("b")).agg(F.max_by(F.col("a.class"), F.struct(-F.col("a.edited"), F.col("a.class"))).alias("a")))
     first = materialize(_confirmed(met, classes, percent))
@@ -155,7 +157,8 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     split = placed.join(largest, "key").select("key", "part", "main", F.struct(*columns).alias("row"))
     across = (split.where("part <> main").select("key", F.col("row").alias("a"), F.col("part").alias("part_a"))
               .join(split.select("key", F.col("row").alias("b"), F.col("part").alias("part_b"), "main"), "key")
-              .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a.class") < F.col("b.class"))) & can_be_similar)
+              .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a.class") < F.col("b.class"))) & can_be_similar
+                     & ~F.arrays_overlap("a.before", "b.before"))
               .select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct())
     return first.select("a", "b").union(_confirmed(across, classes, percent))
 
