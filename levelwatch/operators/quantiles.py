@@ -4,12 +4,10 @@ Exact quantiles use linear interpolation between order statistics: with sorted v
 x_0 <= ... <= x_(m-1) and h = p (m - 1), the quantile is
 x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h)).
 
-Spark's exact ``percentile`` aggregate holds every distinct value of a group in one
-task. It is used only for groups whose size is checked to be below a bound; larger
-groups find each needed order statistic by narrowing a value range: approximate
-quantiles cut the range into slices, one counting pass locates the slice holding the
-wanted rank, and the range shrinks until it is small enough to rank exactly.
-Only counts and cut points reach the driver.
+Equal values are counted first, then range-partitioned by group and value. The counts of
+the partitions before one, and running counts within it, give the ranks that each value
+holds. The number of Spark jobs is the same for any number of rows, groups and quantiles,
+and only the values at the wanted ranks reach the driver.
 """
 
 from __future__ import annotations
@@ -17,129 +15,71 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-IN_TASK_LIMIT = 2_000_000
-SLICES = 64
+from levelwatch.session import materialize
 
 
-def _rank_in_task(values: DataFrame, rank: int) -> float:
-    """The value at 0-based ``rank`` of a range proven small: ranked in one task, one row returned."""
-    w = Window.orderBy("x")
-    row = values.select("x", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == rank + 1).first()
-    return float(row.x)
+def _values_at(data: DataFrame, ranks: Column) -> list:
+    """Rows of g, m (values in the group), x, first and last rank of x, for x at the wanted ``ranks``.
 
-
-def _order_statistic(values: DataFrame, rank: int, limit: int, count: int | None = None) -> float:
-    """The value at 0-based ``rank`` of the single non-null column ``x`` of ``values``.
-
-    The search keeps a value range and the count of values below it. Each round cuts
-    the range at approximate quantiles (plus its maximum), counts values below each cut
-    in one pass and keeps the slice holding the rank. Runs of equal values at the range
-    minimum are resolved directly, so heavy duplicates end the search early.
+    ``data`` has columns g and x without nulls in x; ``ranks`` is an array of 0-based
+    ranks, which may depend on ``m``.
     """
-    if count is not None and count <= limit:
-        return _rank_in_task(values, rank)
-    lower, lower_open, upper = None, False, None  # range: x > or >= lower, x < upper
-    below = 0
-    fractions = [i / SLICES for i in range(1, SLICES)]
-    while True:
-        cond = F.lit(True)
-        if lower is not None:
-            cond = cond & ((F.col("x") > F.lit(lower)) if lower_open else (F.col("x") >= F.lit(lower)))
-        if upper is not None:
-            cond = cond & (F.col("x") < F.lit(upper))
-        part = values.where(cond)
-        st = part.agg(
-            F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-            F.percentile_approx("x", fractions, 10_000).alias("cuts"),
-        ).first()
-        target = rank - below
-        if st.mn == st.mx:
-            return float(st.mn)
-        if st.n <= limit:
-            return _rank_in_task(part, target)
-        cuts = sorted(set([c for c in st.cuts if st.mn < c < st.mx] + [st.mx]))
-        counts = part.agg(
-            F.count_if(F.col("x") <= F.lit(st.mn)).alias("at_min"),
-            *[F.count_if(F.col("x") < F.lit(c)).alias(f"c{i}") for i, c in enumerate(cuts)],
-        ).first()
-        if target < counts.at_min:
-            return float(st.mn)
-        below_cut = [counts[f"c{i}"] for i in range(len(cuts))]
-        j = max(i for i in range(len(cuts)) if below_cut[i] <= target) if below_cut[0] <= target else -1
-        if j == len(cuts) - 1:
-            return float(st.mx)  # the last cut is the maximum
-        if j < 0:
-            lower, lower_open, upper = st.mn, True, cuts[0]
-            below += counts.at_min
-        else:
-            lower, lower_open, upper = cuts[j], False, cuts[j + 1]
-            below += below_cut[j]
-
-
-def _interpolate(lo_value: float, hi_value: float, h: float) -> float:
-    frac = h - math.floor(h)
-    return lo_value + frac * (hi_value - lo_value)
-
-
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probabilities: Sequence[float],
-    group: str | None = None,
-    limit: int = IN_TASK_LIMIT,
-) -> dict:
+    counted = data.groupBy("g", "x").agg(F.count(F.lit(1)).alias("n"))
+    placed = materialize(counted.repartitionByRange("g", "x").withColumn("part", F.spark_partition_id()))
+    group = Window.partitionBy("g")
+    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy("g", "part").agg(F.sum("n").alias("total"))
+             .select(F.col("g").alias("_g"), F.col("part").alias("_part"), F.sum("total").over(group).alias("m"),
+                     F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start")))
+    up_to = F.sum("n").over(Window.partitionBy("part", "g").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (placed.withColumn("up_to", up_to)
+              .join(parts, F.col("g").eqNullSafe(F.col("_g")) & (F.col("part") == F.col("_part")))
+              .select("g", "m", "x", (F.col("start") + F.col("up_to") - F.col("n")).alias("first"),
+                      (F.col("start") + F.col("up_to") - 1).alias("last")))
+    return ranked.where(F.exists(ranks, lambda r: r.between(F.col("first"), F.col("last")))).collect()
+
+
+def exact_percentiles(df: DataFrame, value: str, probabilities: Sequence[float], group: str | None = None) -> dict:
     """Exact linearly interpolated percentiles of the non-null ``value``, per ``group``.
 
-    Returns ``{group_value: (count, [q_1, ...])}`` (group_value None without a group);
-    quantiles are None for an empty group. Groups up to ``limit`` values use one
-    ``percentile`` aggregate; larger groups use order statistics by range narrowing.
+    Returns ``{group_value: (count, [q_1, ...])}``, with group_value None without a group;
+    groups without values are absent. The rows collected are at most two for each
+    percentile and group, so groups are for splits, features and the like.
     """
-    gcol = F.col(group) if group else F.lit(None).cast("string")
-    data = df.select(gcol.alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    counts = {r.g: r.n for r in data.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    key = F.col(group) if group else F.lit(None).cast("string")
+    data = df.select(key.alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    places = [F.lit(float(p)) * (F.col("m") - 1) for p in probabilities]
+    found: dict = {}
+    for row in _values_at(data, F.array(*(f(h).cast("long") for h in places for f in (F.floor, F.ceil)))):
+        found.setdefault(row.g, []).append(row)
+
+    def at(rows: list, rank: int) -> float:
+        return next(r.x for r in rows if r.first <= rank <= r.last)
+
     result = {}
-    small = [g for g, n in counts.items() if n <= limit]
-    if small:
-        rows = (
-            data.where(F.col("g").isin(small) if group else F.lit(True))
-            .groupBy("g")
-            .agg(F.percentile("x", F.array(*[F.lit(float(p)) for p in probabilities])).alias("q"))
-            .collect()
-        )
-        for r in rows:
-            result[r.g] = (counts[r.g], [float(v) for v in r.q])
-    for g, n in counts.items():
-        if g in result:
-            continue
-        part = data.where(F.col("g") == F.lit(g)) if group else data
-        part = part.select("x")
-        qs = []
+    for g, rows in found.items():
+        m, quantiles = rows[0].m, []
         for p in probabilities:
-            h = p * (n - 1)
-            lo_v = _order_statistic(part, math.floor(h), limit)
-            hi_v = lo_v if math.ceil(h) == math.floor(h) else _order_statistic(part, math.ceil(h), limit)
-            qs.append(_interpolate(lo_v, hi_v, h))
-        result[g] = (n, qs)
+            h = float(p) * (m - 1)
+            low, high = at(rows, math.floor(h)), at(rows, math.ceil(h))
+            quantiles.append(low + (h - math.floor(h)) * (high - low) if low != high else low)
+        result[g] = (m, quantiles)
     return result
 
 
-def exact_quantile(df: DataFrame, value: str, p: float, limit: int = IN_TASK_LIMIT) -> tuple[int, float | None]:
+def exact_quantile(df: DataFrame, value: str, p: float) -> tuple[int, float | None]:
     """(count, exact quantile p) of the non-null ``value`` over all rows."""
-    res = exact_percentiles(df, value, [p], None, limit)
-    if None not in res:
-        return 0, None
-    n, qs = res[None]
-    return n, qs[0]
-
-
-def order_statistic(df: DataFrame, value: str, rank: int, limit: int = IN_TASK_LIMIT,
-                    count: int | None = None) -> float:
-    """The value at 0-based ``rank`` among the non-null ``value`` of ``df`` (``count`` of them, if known)."""
-    values = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    return _order_statistic(values, rank, limit, count)
+    count, quantiles = exact_percentiles(df, value, [p]).get(None, (0, [None]))
+    return count, quantiles[0]
+
+
+def order_statistic(df: DataFrame, value: str, rank: int) -> float:
+    """The value at 0-based ``rank`` among the non-null ``value`` of ``df``."""
+    data = df.select(F.lit(None).cast("string").alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    return float(_values_at(data, F.array(F.lit(rank).cast("long")))[0].x)
 
 
 def approx_percentiles(df: DataFrame, value: str, probabilities: Sequence[float], accuracy: int = 10_000) -> DataFrame:

@@ -102,10 +102,10 @@ class HeaderSummary:
     widest: int
 
 
-def check_headers(files: DataFrame, max_reported: int = 100) -> HeaderSummary:
+def check_headers(files: DataFrame) -> HeaderSummary:
     """Fail if no station CSV exists, or if any header lacks required columns.
 
-    The error names each invalid file and its missing columns (up to ``max_reported``).
+    The error names each invalid file and its missing columns.
     One aggregation gives the counts and the widest header; invalid files are fetched
     only when there are some.
     """
@@ -115,7 +115,7 @@ def check_headers(files: DataFrame, max_reported: int = 100) -> HeaderSummary:
     if stats.n == 0:
         raise StationCsvError("no station CSV (*.csv) found in the export")
     if stats.bad:
-        bad = contract.where(~F.col("valid")).select("file_name", "missing_columns").limit(max_reported).collect()
+        bad = contract.where(~F.col("valid")).select("file_name", "missing_columns").orderBy("file_name").collect()
         detail = "; ".join(f"{r.file_name}: missing {', '.join(r.missing_columns)}" for r in bad)
         raise StationCsvError(f"station CSV files lack required columns: {detail}")
     return HeaderSummary(stats.n, stats.w)

@@ -19,7 +19,7 @@ def test_split_sizes(spark):
         assert [order[x] for x in labels] == sorted(order[x] for x in labels)
 
 
-def test_quantiles_exact_and_bracketed(spark):
+def test_quantiles_are_exact_on_any_partitioning(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     _, qs = exact_percentiles(df, "x", [0.01, 0.10, 0.50, 0.90, 0.99])[None]
     assert np.allclose(qs, [1.03, 1.3, 2.5, 7.9, 9.79])
@@ -27,12 +27,12 @@ def test_quantiles_exact_and_bracketed(spark):
     values = np.concatenate([rnd.normal(size=3000), np.full(2000, 0.25), rnd.integers(0, 5, 1000) * 1.0])
     big = spark.createDataFrame([(float(v),) for v in values], "x double")
     probs = [0.01, 0.1, 0.5, 0.9, 0.99]
-    _, small_path = exact_percentiles(big, "x", probs)[None]
-    _, bracket_path = exact_percentiles(big, "x", probs, limit=50)[None]
-    assert np.allclose(small_path, np.quantile(values, probs))
-    assert np.allclose(bracket_path, np.quantile(values, probs))
+    _, found = exact_percentiles(big, "x", probs)[None]
+    _, elsewhere = exact_percentiles(big.repartition(7), "x", probs)[None]
+    assert np.allclose(found, np.quantile(values, probs), rtol=1e-14)
+    assert found == elsewhere  # to the last bit, however the rows are dealt out
     srt = np.sort(values)
-    assert all(order_statistic(big, "x", k, limit=40) == srt[k] for k in (0, 17, 2999, 4500, len(values) - 1))
+    assert all(order_statistic(big, "x", k) == srt[k] for k in (0, 17, 2999, 4500, len(values) - 1))
 
 
 def test_approx_percentiles_rank_error(spark):
