@@ -82,6 +82,6 @@ def sketch_repeats(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], text
     merged = (texts.select("text").mapInArrow(count, kinds).repartition("row", "segment").sortWithinPartitions("row", "segment").mapInArrow(merge, kinds))
     bits = [np.zeros((1 << power) // 8, np.uint8) for _ in range(SKETCH_ROWS)]
     size = (1 << _SEGMENT) // 8
-    for row, segment, cells in merged.toLocalIterator():
+    for row, segment, cells in merged.collect():  # no more than the bits themselves, in one job
         bits[row][segment * size:(segment + 1) * size] = np.frombuffer(cells, np.uint8)
     return Sketch(bits, power)
