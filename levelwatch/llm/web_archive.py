@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelwatch.llm.storage import attempt_name, create, open_shared
-from levelwatch.session import run_dir
+from levelwatch.session import materialize, run_dir
 from levelwatch.sources.tables import read_table
 
 ARCHIVE_BYTES = 256 << 20  # an archive is closed once it is as long as this
@@ -180,7 +180,8 @@ def assemble(records: DataFrame) -> DataFrame:
 def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     """All pages, written to web archives with repeated payloads stored once, as read back."""
     archives = write_archives(read_table(spark, folder, "pages"), run_dir(spark, "web_archive"), "2025-01-01T00:00:00Z")
-    captures = assemble(read_archives(archives, with_payload=False))
+    records = materialize(read_archives(archives, with_payload=False))  # the joins below read them several times
+    captures = assemble(records)
     fields = F.element_at("metadata.payload", 1).cast("string")
     return captures.select(
         F.regexp_extract(fields, "page-id: (-?[0-9]+)", 1).cast("long").alias("page_id"),
