@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from levelwatch.operators import models as M
 from levelwatch.operators.metrics import roc_auc
+from levelwatch.plans.models import evaluate_saved_model, score_readings_file
 from levelwatch.schema import FEATURE_COLUMNS
 
 FEATURES = ["level_signal", "level_lag_1", "hour"]
@@ -80,3 +81,28 @@ def test_imputer_fills_only_nulls(spark):
     out = M.imputer({"a": 2.5, "b": -1.0}, ["a", "b"]).transform(df).collect()
     assert [(r._imp_a, r._imp_b) for r in out] == [(2.5, 1.0), (5.0, -1.0)]
     assert len(FEATURE_COLUMNS) == 19
+
+
+def test_readings_file_without_station_id(spark, tmp_path):
+    class FixedScore(M.ModelBundle):
+        def score(self, df, name="probability_1"):
+            return df.withColumn(name, F.lit(0.2))
+
+    bundle = FixedScore(None, {"main_signal": "level", "prediction_horizon_minutes": 30})
+    flags = ["man_remove", "ffill", "stamp", "outbound", "frozen", "outlier"]
+
+    def scored(n):
+        lines = [",".join(["raw_value", *flags, "time", "level"])] + [f"1,0,0,0,0,0,0,2024-01-01T00:0{i}:00Z,{i}" for i in range(n)]
+        (tmp_path / f"{n}.csv").write_text("\n".join(lines))
+        return score_readings_file(spark, str(tmp_path / f"{n}.csv"), bundle, str(tmp_path / f"scores{n}")).collect()
+
+    assert scored(5) == [] and not (tmp_path / "scores5").exists()
+    assert [(r.station_id, r.risk_level) for r in scored(6)] == [("station_1", "low")]
+    assert (tmp_path / "scores6").exists()
+
+
+def test_evaluation_needs_dataset_and_bundle(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="labelled dataset"):
+        evaluate_saved_model(spark, str(tmp_path / "absent"), str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(FileNotFoundError, match="model bundle"):
+        evaluate_saved_model(spark, str(tmp_path), str(tmp_path / "absent"), str(tmp_path / "out"))
