@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash signatures in an inverted index.
 
-A document is the set of its runs of three words. Documents with equal sets are one
+A document is the set of its runs of a few words. Documents with equal sets are one
 class from the start. Of each other class, 64 coordinates of a MinHash signature are
 posted in an index, coordinate and value being the key. Pairs of classes that agree in
 enough coordinates are candidates, and the full sets decide.
@@ -9,14 +9,15 @@ Three steps keep groups of thousands of copies from turning into all their pairs
 
 * A count-min sketch bounds how much of a set any other document can share. Classes that
   cannot reach the similarity are not posted, and pairs that cannot are not formed.
-* To agree in 38 coordinates, two classes must share one of the rarest that each has, so
-  only those are posted (prefix); the rest is counted on the signatures (skip).
+* To agree in enough coordinates, two classes must share one of the rarest that each has,
+  so only those are posted (prefix); the rest is counted on the signatures (skip).
 * Classes are first compared with the least edited one they meet, which joins most of a
   group. Only pairs across the parts that remain are then formed, all of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +35,8 @@ from levelwatch.sources.tables import read_table
 SHINGLE_WORDS = 3
 SIMILAR_PERCENT = 85
 COORDINATES = 64
-# Of 64 coordinates, a pair of similarity 0.85 agrees in fewer than this once in 10 million.
-LEAST_AGREEING = 38
+# How often a pair that is just similar enough may agree in too few coordinates to be found.
+MISSED = 2e-7
 
 _DOCUMENT = "struct<size: bigint, high: bigint, low: bigint, shared: bigint, keys: array<bigint>, sketch: array<bigint>, shingles: binary>"
 _ARROW = pa.struct([("size", pa.int64()), ("high", pa.int64()), ("low", pa.int64()), ("shared", pa.int64()), ("keys", pa.list_(pa.int64())),
@@ -68,6 +69,16 @@ def _least_common(total: Column, percent: int) -> Column:
     return total * percent / (100 + percent)
 
 
+def _least_agreeing(percent: int) -> int:
+    """In how many coordinates similar sets agree, but for a share of ``MISSED`` of them at most."""
+    p, fewer = percent / 100, 0.0
+    for k in range(COORDINATES):
+        fewer += math.comb(COORDINATES, k) * p**k * (1 - p)**(COORDINATES - k)
+        if fewer > MISSED:
+            return max(1, k)
+    return COORDINATES
+
+
 def _agreeing(a: str, b: str) -> Column:
     """In how many coordinates two signatures agree, by one byte of each: never too few."""
     differing = F.lit(0)
@@ -105,13 +116,13 @@ def _describe(documents: DataFrame, length: int, percent: int) -> DataFrame:
     return texts.select("doc_id", F.arrow_udf(describe, _DOCUMENT)("text").alias("set")).select("doc_id", "set.*")
 
 
-def _postings(classes: DataFrame) -> DataFrame:
-    """The index: each class under the rarest keys that it shares with others."""
+def _postings(classes: DataFrame, least: int) -> DataFrame:
+    """The index: each class under the rarest keys that it shares with others, for pairs that agree in ``least``."""
     posted = classes.select("class", F.explode("keys").alias("key"))
     held = posted.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = (posted.join(held, "key").groupBy("class").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys"))
-              .where(F.size("keys") >= LEAST_AGREEING))
-    prefix = F.slice("keys", F.lit(1), F.size("keys") - LEAST_AGREEING + 1)
+              .where(F.size("keys") >= least))
+    prefix = F.slice("keys", F.lit(1), F.size("keys") - least + 1)
     # The keys that come before in a class's own list tell a pair's first common key.
     short = F.transform(prefix, lambda k: k["key"].bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
     keyed = ranked.select("class", short.alias("keys"), F.posexplode(prefix).alias("at", "k"))
@@ -138,10 +149,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Edges that connect all classes which similar pairs connect."""
-    index = materialize(_postings(classes))
+    least = _least_agreeing(percent)
+    index = materialize(_postings(classes, least))
     columns = ("class", "size", "shared", "sketch", "before")
     can_be_similar = ((F.least("a.shared", "b.shared") >= _least_common(F.col("a.size") + F.col("b.size"), percent))
-                      & (_agreeing("a.sketch", "b.sketch") >= LEAST_AGREEING))
+                      & (_agreeing("a.sketch", "b.sketch") >= least))
 
     edited = (F.col("size") - F.col("shared")) / F.col("size")
     centres = index.groupBy("key").agg(F.min(F.struct(edited.alias("edited"), *columns[:4])).alias("a"))

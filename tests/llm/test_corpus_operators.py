@@ -71,6 +71,16 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_pipeline_drops_copies_with_a_replaced_passage(spark):
+    import corpus_pipeline
+
+    # Made up for the test: 17 of 200 words replaced leave 0.806 of the runs of five words in common, 19 leave 0.790.
+    texts = [" ".join(WORDS[:200]), " ".join(WORDS[:90] + WORDS[200:217] + WORDS[107:200]), " ".join(WORDS[:20] + WORDS[300:319] + WORDS[39:200])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, rows, "").collect()) == [0, 2]
+    assert [near_duplicates._least_agreeing(p) for p in (80, 85, 100)] == [33, 38, 64]
+
+
 def test_benchmark_windows_match_a_plain_search(spark, documents):
     items = [(1, " ".join(WORDS[5:25])), (2, "ONE, two!"), (3, None), (4, "..."), (None, "end"), (1, "absent words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
