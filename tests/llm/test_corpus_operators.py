@@ -112,6 +112,18 @@ def test_personal_data_matches_plain_patterns(spark):
     assert spans[6] == "iban:5:32"
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # The usual example accounts, in sentences made up for the test.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947", "BE68539007547034",
+                "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " Bitte", " BIC COBADEFF", " 12 Euro", ", Konto", " GB29 NWBK 6016 1331 9268 18"]
+    texts = [f"Konto {a}{b}" for a in accounts for b in after] + [f"Konto {a}{b}" for a in accounts for b in ("X", "7")]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: [(s.start, s.end) for s in r.personal_data if s.kind == "iban"] for r in found.collect()}
+    expected = [[(6, 6 + len(a))] for a in accounts for _ in after] + [[]] * (2 * len(accounts))
+    assert [spans[i] for i in range(len(texts))] == expected
+
+
 def test_mixture_reaches_its_targets(odd):
     plan = mixture.plan_mixture(odd).collect()
     total = sum(len(words(t)) for t in TEXTS) + len(words(TEXTS[0])) + 2
