@@ -40,19 +40,35 @@ REJECT_AT = 0.7
 SAMPLE_ROWS = 20_000  # labelled rows the lexicon is learned from, at most
 LENGTHS = (3, 4, 5, 6, 7, 8, 9)  # letters of a learned word beginning
 LEAST_ODDS = 2.0  # least log-odds of a learned term
-_LAST_FOLDED = 0x530
+_PLAIN = {form: latin for latin, forms in LOOK_ALIKES.items() for form in forms}
+_APOSTROPHES = "'\u2019\u02BC"
+_OTHER_SCRIPTS = "\u0530"  # from here on letters are not folded to others
 
 
-def _folding() -> dict[int, str]:
-    table = {}
-    for point in range(_LAST_FOLDED):
-        letter = unicodedata.normalize("NFKD", chr(point).lower())[:1]
-        table[point] = letter if letter.isalpha() else " "
-    table |= {ord(form): latin for latin, likes in LOOK_ALIKES.items() for like in likes for form in (like, like.upper())}
-    return table | {ord("'"): "", 0xAD: "", 0x200B: "", 0x200C: "", 0x200D: "", 0xFEFF: ""}
+def _folded(char: str) -> str:
+    """The plain letters that a character stands for, nothing for what is invisible in a word, else a space."""
+    category = unicodedata.category(char)
+    if char in _APOSTROPHES or category == "Cf":
+        return ""
+    if category[0] == "M":  # accents and the like; vowel signs of other scripts are part of their words
+        return "" if unicodedata.name(char, "").startswith(("COMBINING", "VARIATION SELECTOR")) else char
+    parts = unicodedata.normalize("NFKD", char).lower()
+    letters = "".join(_PLAIN.get(c, c) for c in parts if c in _PLAIN or c.isalpha() and c not in _APOSTROPHES)
+    if char.isalpha():
+        return char.lower() if letters[:1] >= _OTHER_SCRIPTS else letters or " "
+    # Letters in circles and wide digits are disguises; raised and circled numbers and signs such as TM are not.
+    return letters if len(letters) == 1 and category != "No" else " "
 
 
-_FOLDING = _folding()
+class _Folding(dict):
+    """What each code point is folded to, worked out when it first occurs."""
+
+    def __missing__(self, point: int) -> str:
+        self[point] = _folded(chr(point))
+        return self[point]
+
+
+_FOLDING = _Folding()
 
 
 def fold(text: str | None) -> str:

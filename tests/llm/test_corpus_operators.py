@@ -191,6 +191,16 @@ def test_disguised_insults_and_exceptions():
     assert [found(t) for t in ("1d10t!", "ІDIÓTS", "idiot proof", "patriot", None)] == [1, 1, 0, 0, 0]
 
 
+def test_disguises_from_all_of_unicode():
+    # Disguised spellings made up for the test: wide, mathematical and circled letters, accents, typographic signs.
+    disguised = ["\uFF29\uFF24\uFF29\uFF2F\uFF34", "\uFF11d\uFF11\uFF10t", "\U0001D422\U0001D41D\U0001D422\U0001D428\U0001D42D", "\u24BE\u24B9\u24BE\u24C4\u24C9",
+                 "i\u0301di\u0308ot", "i\u2060diot", "\u201Cidiot\u201D", "you\u2014idiot\u2026", "an\u2003idiot\u2122", "\u2460idiot"]
+    assert [toxicity.fold(t).split()[-1] for t in disguised] == ["idiot"] * len(disguised)
+    others = "\uD55C\uAD6D\uC5B4 \u304C\u304E \u0939\u093F\u0928\u094D\u0926\u0940 \u05E9\u05DC\u05D5\u05DD"  # Korean, Japanese, Hindi, Hebrew
+    assert toxicity.fold(others) == f" {others} "
+    assert toxicity.fold("don\u2019t \uFB01ne") == " dont fine "
+
+
 def test_odd_and_empty_tables(spark, odd):
     empty, lexicon = odd.limit(0), toxicity.Lexicon({"idiot": 4.0})
     machine = quality.learn_quality(odd.limit(0).withColumn("quality", F.lit(1)))
