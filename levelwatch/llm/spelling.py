@@ -30,7 +30,7 @@ TIMES = 5  # a form occurs at least this many times as often as its variant
 # Words of one trie, about 1 KB each. Larger groups are cut into several tries, and their words are searched for in each.
 TRIE_WORDS = 20_000
 # Letters counted together, most telling first; all others form the last group.
-LETTER_GROUPS = ("e", "a", "i", "no", "rt", "su", "lcd")
+LETTER_GROUPS = ("e", "ai", "nort", "su")
 _COUNTER_WORDS = 500_000  # distinct words that a task counts before it passes them on
 
 _LETTERS = [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)]
