@@ -31,6 +31,7 @@ TIMES = 5  # a form occurs at least this many times as often as its variant
 TRIE_WORDS = 20_000
 # Letters counted together, most telling first; all others form the last group.
 LETTER_GROUPS = ("e", "ai", "nort", "su")
+_TASK_WORDS = 10_000  # words for each task that searches, which then compares about four times as many
 _COUNTER_WORDS = 500_000  # distinct words that a task counts before it passes them on
 
 _LETTERS = [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)]
@@ -182,8 +183,8 @@ def near_words(words: DataFrame, trie_words: int = TRIE_WORDS) -> DataFrame:
         if found:
             yield rows(found)
 
-    # Shorter words first, visitors last.
-    parts = (placed.repartition("key", "trie").sortWithinPartitions("key", "trie", "visitor", "longer")
+    # Searches take long for their few bytes, so words set the number of tasks. Shorter words first, visitors last.
+    parts = (placed.repartition(1 + words.count() // _TASK_WORDS, "key", "trie").sortWithinPartitions("key", "trie", "visitor", "longer")
              .mapInArrow(meet, "word string, n_near long, near_n long, near string"))
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word")))
     return (parts.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
