@@ -14,11 +14,11 @@ from levelwatch.operators import reports as R
 from levelwatch.operators.models import train_medians_frame
 from levelwatch.operators.profiles import profile_rows
 from levelwatch.operators.quantiles import approx_percentiles
-from levelwatch.plans.stages import stage_dir, stage_record
+from levelwatch.plans.stages import output_dir, stage_dir, stage_record
 from levelwatch.plans.stations import STATION_TABLES, station_feature_grid
 from levelwatch.schema import FEATURE_COLUMNS, HAZARD_PERCENTILE, PROFILE_PROBABILITIES
-from levelwatch.session import materialize, run_dir
-from levelwatch.sources.tables import write_parquet
+from levelwatch.session import materialize
+from levelwatch.sources.tables import publish
 
 
 def labelled(spark: SparkSession, folder: str) -> L.LabelledDataset:
@@ -48,10 +48,8 @@ def _threshold_frame(spark: SparkSession, ds: L.LabelledDataset) -> DataFrame:
 
 
 def build_labelled_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the labelled dataset, write it (overwrite) and return the written table."""
-    out = run_dir(spark, "labelled_dataset")
-    write_parquet(labelled(spark, folder).table(), out)
-    return spark.read.parquet(out)
+    """Build the labelled dataset and publish it."""
+    return publish(labelled(spark, folder).table(), output_dir(spark, folder, "labelled_dataset"))
 
 
 def hazard_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,9 +156,7 @@ def per_class_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evidence_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The evidence report of the persistence score; also written as JSON with nulls kept."""
+    """The evidence report of the persistence score; also published as JSON with nulls kept."""
     scored, threshold = _persistence(spark, folder)
     report = MT.evidence_report(scored, "persistence", "level", 30, threshold, score="score")
-    out = run_dir(spark, "evidence_persistence")
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(out)
-    return report
+    return publish(report.coalesce(1), output_dir(spark, folder, "evidence_persistence"), "json", ignoreNullFields="false")

@@ -4,6 +4,7 @@ The combined readings, the feature grid and the labelled dataset are each writte
 under the work folder and read by every later job, as the training, scoring and report
 jobs hand tables to each other. A stage is keyed by a fingerprint of its input tables
 (path, size and modification time of every file), so changed inputs get a new stage.
+Outputs of the jobs are published under names of their own and replaced by each run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levelwatch.session import work_dir
 
+# Raised whenever a stage's rows change, so that tables of older versions are not read.
+STAGE_FORMAT = 2
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,7 +46,13 @@ def fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> str:
 
 
 def stage_dir(spark: SparkSession, folder: str, tables: list[str]) -> str:
-    return f"{work_dir(spark)}/stages/{fingerprint(spark, folder, tables)}"
+    return f"{work_dir(spark)}/stages/{STAGE_FORMAT}-{fingerprint(spark, folder, tables)}"
+
+
+def output_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the jobs over ``folder`` publish their output ``name``: always the same place."""
+    place = folder.rstrip("/")
+    return f"{work_dir(spark)}/outputs/{place.rsplit('/', 1)[-1]}-{hashlib.sha1(place.encode()).hexdigest()[:8]}/{name}"
 
 
 def stage_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -10,12 +10,11 @@ from levelwatch.operators import grid as G
 from levelwatch.operators import reports as R
 from levelwatch.operators.tail import tail_features as _tail_features
 from levelwatch.schema import (
-    ALL_FLAGS, CALENDAR_COLUMNS, DIFF_COLUMNS, LAG_COLUMNS, MEASUREMENTS, READINGS_DDL, ROLLING_COLUMNS,
+    ALL_FLAGS, CALENDAR_COLUMNS, DIFF_COLUMNS, LAG_COLUMNS, MEASUREMENTS, ROLLING_COLUMNS,
 )
-from levelwatch.plans.stages import stage_dir, stage_table
-from levelwatch.session import run_dir
+from levelwatch.plans.stages import output_dir, stage_dir, stage_table
 from levelwatch.sources import station_csv as S
-from levelwatch.sources.tables import read_csv, read_table, write_csv, write_parquet
+from levelwatch.sources.tables import CSV_FORMAT, publish, read_table
 
 
 def station_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -52,10 +51,8 @@ def station_feature_grid(spark: SparkSession, folder: str, keep_internal: bool =
 # ---- ingest and data quality -------------------------------------------------------------
 
 def ingest_station_csvs(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every station CSV into the combined readings table, write it (overwrite) and return it."""
-    out = run_dir(spark, "combined_readings")
-    write_parquet(parse_readings(spark, folder), out)
-    return spark.read.schema(READINGS_DDL).parquet(out)
+    """Ingest every station CSV and publish the combined readings table."""
+    return publish(readings(spark, folder), output_dir(spark, folder, "combined_readings"))
 
 
 def station_file_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +66,9 @@ def header_contract_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_time_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine lines whose time does not parse; writes them to their own table."""
+    """Quarantine lines whose time does not parse; published as a table of their own."""
     files, lines = station_tables(spark, folder)
-    out = run_dir(spark, "quarantine")
-    write_parquet(S.dropped_time_lines(files, lines), out)
-    return spark.read.parquet(out)
+    return publish(S.dropped_time_lines(files, lines), output_dir(spark, folder, "quarantine"))
 
 
 def normalize_flag_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,10 +99,8 @@ def flag_rates_by_station(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combined_readings_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the combined readings as CSV with a header, then read them back with the readings schema."""
-    out = run_dir(spark, "combined_csv")
-    write_csv(readings(spark, folder), out)
-    return read_csv(spark, out, READINGS_DDL)
+    """Publish the combined readings as CSV with a header, and read them back with the readings schema."""
+    return publish(readings(spark, folder), output_dir(spark, folder, "combined_csv"), "csv", **CSV_FORMAT)
 
 
 # ---- grid and features -----------------------------------------------------------------

@@ -1,8 +1,13 @@
-"""Read named Parquet tables from a folder, and write stage tables."""
+"""Read named Parquet tables from a folder, write stage tables, and publish finished ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_CURRENT = "edition=current"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,23 +20,31 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def publish(df: DataFrame, path: str, form: str = "parquet", **options: str) -> DataFrame:
+    """Replace the table published at ``path`` by ``df``, and return it as published.
+
+    The new files are written beside the old ones and take their place when all are
+    finished: readers never see half a table, and a run that stops before leaves the old one. The
+    table lies in the folder ``edition=current`` of ``path``. Frames that read an edition
+    cannot be evaluated once it is replaced.
+    """
+    if "edition" in df.columns:
+        raise ValueError("a published table cannot have a column named edition")
+    rows = Observation()
+    counted = df.observe(rows, F.count(F.lit(1)).alias("n")).withColumn("edition", F.lit("current"))
+    # Only partitions with new rows are replaced, and only when the job commits.
+    (counted.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
+     .partitionBy("edition").format(form).save(path))
+    if not rows.get["n"]:
+        df.limit(0).write.mode("overwrite").options(**options).format(form).save(f"{path}/{_CURRENT}")
+    return df.sparkSession.read.schema(df.schema).options(**options).format(form).load(f"{path}/{_CURRENT}")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as CSV with a header row, as the reference's exports are."""
-    (df.write.mode(mode)
-       .option("header", True)
-       .option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-       .csv(path))
+    """Write a table as CSV with a header row."""
+    df.write.mode(mode).options(**CSV_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV table written by ``write_csv`` with the given schema; text stays text."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_FORMAT).csv(path)
