@@ -13,6 +13,11 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def finite(c: Column) -> Column:
+    """NaN and infinite values become NULL."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
 def risk_band(score: Column, edges: tuple[float, float] = RISK_BAND_EDGES) -> Column:
     """Below the low edge 'low', below the high edge 'medium', else 'high'; NULL or NaN gives NULL."""
     low, high = edges

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levelwatch.operators.quantiles import exact_quantile, order_statistic
+from levelwatch.operators.quantiles import exact_quantile, order_statistics
 from levelwatch.schema import (
     ALL_FLAGS, CALENDAR_COLUMNS, DIFF_COLUMNS, HAZARD_PERCENTILE, LAG_COLUMNS, MEASUREMENTS,
     ROLLING_COLUMNS, SPLIT_CUTS,
@@ -68,8 +68,9 @@ def split_cuts(rows: DataFrame, order_col: str = "_b", cuts: tuple[float, float]
     n = times.count()
     a = int(math.floor(n * cuts[0]))
     b = int(math.floor(n * cuts[1]))
-    last_train = int(order_statistic(times, "t", a - 1)) if a > 0 else None
-    last_valid = int(order_statistic(times, "t", b - 1)) if b > a else None
+    found = iter(order_statistics(times, "t", [k - 1 for k in ((a,) if a > 0 else ()) + ((b,) if b > a else ())]))
+    last_train = int(next(found)) if a > 0 else None
+    last_valid = int(next(found)) if b > a else None
     if last_valid is None and last_train is not None:
         last_valid = last_train
     return SplitCuts(n, a, b, last_train, last_valid)

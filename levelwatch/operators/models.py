@@ -10,7 +10,9 @@ the pipeline keeps them.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -113,10 +115,27 @@ def fit_logistic(train: DataFrame, medians: dict[str, float], features: list[str
     return _pipeline(logistic_regression(n), medians, features).fit(_labelled_for_fit(train))
 
 
+def class_sample(train: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of the rows, the same share of each class; the same rows give the same sample in any order."""
+    rows = train.groupBy("target").count().collect()
+    total = sum(r["count"] for r in rows)
+    if total <= max_rows:
+        return train
+    # Within each class, rows are drawn by a hash of all their values.
+    draw = F.pmod(F.xxhash64(F.lit("sample"), *train.columns), F.lit(1 << 30))
+    return train.where(draw < int((1 << 30) * max_rows / total))
+
+
 def fit_forest(train: DataFrame, medians: dict[str, float], features: list[str] = FEATURE_COLUMNS,
-               seed: int = SEED) -> PipelineModel:
+               seed: int = SEED, max_rows: int | None = None) -> PipelineModel:
+    """The forest, fitted on all train rows, or on a sample by class of about ``max_rows``.
+
+    Spark keeps 300 bootstrap counts and tree positions for each row, about 2.4 KB. Where
+    executors cannot hold that, a sample of some million rows gives nearly the same forest.
+    """
     check_two_classes(train)
-    return _pipeline(random_forest(seed), medians, features).fit(_labelled_for_fit(train))
+    rows = train if max_rows is None else class_sample(train, max_rows)
+    return _pipeline(random_forest(seed), medians, features).fit(_labelled_for_fit(rows))
 
 
 def logistic_coefficients(model: PipelineModel, features: list[str] = FEATURE_COLUMNS) -> list[tuple[str, float]]:
@@ -175,32 +194,35 @@ def bundle_metadata(best: str, threshold: float | None, n_files: int, medians: d
     }
 
 
-def train_select(labelled: DataFrame, threshold: float | None, n_files: int,
-                 features: list[str] = FEATURE_COLUMNS) -> tuple[ModelBundle, DataFrame, dict]:
+def fit_candidates(train: DataFrame, features: list[str] = FEATURE_COLUMNS,
+                   forest_rows: int | None = None) -> tuple[dict[str, PipelineModel], dict[str, float]]:
+    """Both candidates fitted on ``train``, by name, and the train medians they impute."""
+    medians = {f: m for f, (m, _) in train_medians(train, features).items()}
+    return {
+        LOGISTIC: fit_logistic(train, medians, features),
+        FOREST: fit_forest(train, medians, features, max_rows=forest_rows),
+    }, medians
+
+
+def evaluate(model: PipelineModel, held: DataFrame, splits: Sequence[str] = ("valid", "test")) -> DataFrame:
+    """One row: precision, recall, F1 and ROC AUC of the model on each split of ``held``, prefixed with its name."""
+    scored = materialize(class_one_probability(model, held).select("split", "target", "probability_1"))
+    return one_row_join(*(split_metrics(scored.where(F.col("split") == s), s) for s in splits))
+
+
+def train_select(labelled: DataFrame, threshold: float | None, n_files: int, features: list[str] = FEATURE_COLUMNS,
+                 forest_rows: int | None = None) -> tuple[ModelBundle, DataFrame, dict]:
     """Fit both candidates on train, score valid and test, pick the best validation F1.
 
     Returns the best bundle, the leaderboard (ordered by validation F1, descending) and
-    all fitted pipelines by name.
+    all fitted pipelines by name. ``forest_rows`` bounds the rows the forest is fitted on
+    (see ``fit_forest``); the bundle records it.
     """
-    train = labelled.where(F.col("split") == "train")
-    medians = {f: m for f, (m, _) in train_medians(train, features).items()}
-    models = {
-        LOGISTIC: fit_logistic(train, medians, features),
-        FOREST: fit_forest(train, medians, features),
-    }
+    models, medians = fit_candidates(labelled.where(F.col("split") == "train"), features, forest_rows)
     held = labelled.where(F.col("split").isin("valid", "test")).select("split", "target", *features)
-    boards = []
-    for order, name in enumerate(CANDIDATE_ORDER):
-        scored = materialize(class_one_probability(models[name], held).select("split", "target", "probability_1"))
-        row = one_row_join(
-            split_metrics(scored.where(F.col("split") == "valid"), "valid"),
-            split_metrics(scored.where(F.col("split") == "test"), "test"),
-        )
-        boards.append(row.select(F.lit(name).alias("model"), F.lit(order).alias("_order"), "*"))
-    board = boards[0]
-    for b in boards[1:]:
-        board = board.unionByName(b)
-    board = materialize(board.orderBy(F.desc("valid_f1"), "_order"))
+    boards = [evaluate(models[name], held).select(F.lit(name).alias("model"), F.lit(order).alias("_order"), "*")
+              for order, name in enumerate(CANDIDATE_ORDER)]
+    board = materialize(reduce(DataFrame.unionByName, boards).orderBy(F.desc("valid_f1"), "_order"))
     best = board.select("model").first().model
-    bundle = ModelBundle(models[best], bundle_metadata(best, threshold, n_files, medians, features))
-    return bundle, board.drop("_order"), models
+    meta = bundle_metadata(best, threshold, n_files, medians, features) | {"forest_rows": forest_rows}
+    return ModelBundle(models[best], meta), board.drop("_order"), models

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from levelwatch.operators.quantiles import exact_percentiles
+from levelwatch.operators.quantiles import percentile_table
 from levelwatch.schema import PROFILE_PROBABILITIES
 
 PERCENTILE_COLUMNS = ["p01", "p10", "p50", "p90", "p99"]
@@ -24,39 +24,19 @@ def profile_rows(
 ) -> DataFrame:
     """One profile row per value of ``group`` (named by it) and, with ``all_name``, one over all rows.
 
-    ``names`` are always present, with count 0 and NULL statistics when empty. Count,
-    min, max, mean and std come from one Spark aggregation; the exact percentiles come
-    from ``exact_percentiles`` (only the quantile values reach the driver).
+    ``names`` are always present, with count 0 and NULL statistics when empty.
     """
-    x = F.col(value).cast("double")
-    data = df.select((F.col(group).cast("string") if group else F.lit(all_name)).alias("name"), x.alias("x")) \
-        .where(F.col("x").isNotNull())
-    stats = [F.count(F.lit(1)).cast("long").alias("count"), F.min("x").alias("min"), F.max("x").alias("max"),
-             F.avg("x").alias("mean"), F.stddev_samp("x").alias("std")]
-    frames = [data.groupBy("name").agg(*stats)] if group else []
-    quantiles = {}
-    if group:
-        quantiles.update({k: v[1] for k, v in exact_percentiles(data, "x", probabilities, "name").items()})
-    if all_name is not None:
-        frames.append(data.agg(*stats).select(F.lit(all_name).alias("name"), "*"))
-        if group:
-            total = exact_percentiles(data, "x", probabilities)
-            if None in total:
-                quantiles[all_name] = total[None][1]
-        else:
-            quantiles.update({all_name: v[1] for v in exact_percentiles(data, "x", probabilities).values()})
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    out = out.where(F.col("count") > 0)
+    labels = [F.col(group).cast("string")] if group else []
+    labels += [F.lit(all_name)] if all_name is not None else []
+    data = (df.select(F.explode(F.array(*labels)).alias("name"), F.col(value).cast("double").alias("x"))
+            .where(F.col("x").isNotNull()))
+    stats = data.groupBy("name").agg(
+        F.count(F.lit(1)).cast("long").alias("count"), F.min("x").alias("min"), F.max("x").alias("max"),
+        F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"))
+    quantiles = percentile_table(data, "x", probabilities, "name").select(
+        F.col("g").alias("_name"), *(F.col("percentiles")[i].alias(c) for i, c in enumerate(PERCENTILE_COLUMNS)))
+    out = stats.join(quantiles, F.col("name").eqNullSafe(F.col("_name")))
     if names:
         skeleton = df.sparkSession.createDataFrame([(n,) for n in names], "name string")
-        out = skeleton.join(out, "name", "left").unionByName(out.join(skeleton, "name", "left_anti"))
-        out = out.withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
-    pairs = []
-    for k, qs in quantiles.items():
-        pairs += [F.lit(k), F.array(*[F.lit(float(q)) for q in qs])]
-    qmap = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,array<double>>")
-    qs = F.try_element_at(qmap, F.col("name"))
-    out = out.withColumns({c: F.try_element_at(qs, F.lit(i + 1)) for i, c in enumerate(PERCENTILE_COLUMNS)})
+        out = skeleton.join(out, "name", "full").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     return out.select(*PROFILE_COLUMNS)

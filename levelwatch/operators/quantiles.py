@@ -6,13 +6,11 @@ x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h)).
 
 Equal values are counted first, then range-partitioned by group and value. The counts of
 the partitions before one, and running counts within it, give the ranks that each value
-holds. The number of Spark jobs is the same for any number of rows, groups and quantiles,
-and only the values at the wanted ranks reach the driver.
+holds. The number of Spark jobs is the same for any number of rows, groups and quantiles.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from levelwatch.session import materialize
 
 
-def _values_at(data: DataFrame, ranks: Column) -> list:
+def _values_at(data: DataFrame, ranks: Column) -> DataFrame:
     """Rows of g, m (values in the group), x, first and last rank of x, for x at the wanted ``ranks``.
 
     ``data`` has columns g and x without nulls in x; ``ranks`` is an array of 0-based
@@ -39,35 +37,33 @@ def _values_at(data: DataFrame, ranks: Column) -> list:
               .join(parts, F.col("g").eqNullSafe(F.col("_g")) & (F.col("part") == F.col("_part")))
               .select("g", "m", "x", (F.col("start") + F.col("up_to") - F.col("n")).alias("first"),
                       (F.col("start") + F.col("up_to") - 1).alias("last")))
-    return ranked.where(F.exists(ranks, lambda r: r.between(F.col("first"), F.col("last")))).collect()
+    return ranked.where(F.exists(ranks, lambda r: r.between(F.col("first"), F.col("last"))))
 
 
-def exact_percentiles(df: DataFrame, value: str, probabilities: Sequence[float], group: str | None = None) -> dict:
-    """Exact linearly interpolated percentiles of the non-null ``value``, per ``group``.
+def percentile_table(df: DataFrame, value: str, probabilities: Sequence[float], group: str | None = None) -> DataFrame:
+    """Exact linearly interpolated percentiles of the non-null ``value``, for any number of groups.
 
-    Returns ``{group_value: (count, [q_1, ...])}``, with group_value None without a group;
-    groups without values are absent. The rows collected are at most two for each
-    percentile and group, so groups are for splits, features and the like.
+    One row per value of ``group`` that has values (without ``group``: one row, if there are any):
+    g, count, and percentiles, an array in the order of ``probabilities``.
     """
     key = F.col(group) if group else F.lit(None).cast("string")
     data = df.select(key.alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
     places = [F.lit(float(p)) * (F.col("m") - 1) for p in probabilities]
-    found: dict = {}
-    for row in _values_at(data, F.array(*(f(h).cast("long") for h in places for f in (F.floor, F.ceil)))):
-        found.setdefault(row.g, []).append(row)
+    found = _values_at(data, F.array(*(f(h).cast("long") for h in places for f in (F.floor, F.ceil))))
+    held = lambda rank: F.max(F.when(rank.between(F.col("first"), F.col("last")), F.col("x")))
+    ends = found.groupBy("g").agg(F.max("m").alias("m"), *(f(h) for i, h in enumerate(places) for f in (
+        lambda h, i=i: held(F.floor(h)).alias(f"low_{i}"), lambda h, i=i: held(F.ceil(h)).alias(f"high_{i}"))))
+
+    def between(i: int, h: Column) -> Column:
+        low, high = F.col(f"low_{i}"), F.col(f"high_{i}")
+        return F.when(low == high, low).otherwise(low + (h - F.floor(h)) * (high - low))
 
-    def at(rows: list, rank: int) -> float:
-        return next(r.x for r in rows if r.first <= rank <= r.last)
+    return ends.select("g", F.col("m").cast("long").alias("count"), F.array(*(between(i, h) for i, h in enumerate(places))).alias("percentiles"))
 
-    result = {}
-    for g, rows in found.items():
-        m, quantiles = rows[0].m, []
-        for p in probabilities:
-            h = float(p) * (m - 1)
-            low, high = at(rows, math.floor(h)), at(rows, math.ceil(h))
-            quantiles.append(low + (h - math.floor(h)) * (high - low) if low != high else low)
-        result[g] = (m, quantiles)
-    return result
+
+def exact_percentiles(df: DataFrame, value: str, probabilities: Sequence[float], group: str | None = None) -> dict:
+    """``percentile_table`` for few groups, fetched: ``{group_value: (count, [q_1, ...])}``, with None without a group."""
+    return {r.g: (r["count"], r.percentiles) for r in percentile_table(df, value, probabilities, group).collect()}
 
 
 def exact_quantile(df: DataFrame, value: str, p: float) -> tuple[int, float | None]:
@@ -76,10 +72,13 @@ def exact_quantile(df: DataFrame, value: str, p: float) -> tuple[int, float | No
     return count, quantiles[0]
 
 
-def order_statistic(df: DataFrame, value: str, rank: int) -> float:
-    """The value at 0-based ``rank`` among the non-null ``value`` of ``df``."""
+def order_statistics(df: DataFrame, value: str, ranks: Sequence[int]) -> list[float]:
+    """The values at the given 0-based ranks among the non-null ``value`` of ``df``; the ranks must exist."""
+    if not ranks:
+        return []
     data = df.select(F.lit(None).cast("string").alias("g"), F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    return float(_values_at(data, F.array(F.lit(rank).cast("long")))[0].x)
+    found = _values_at(data, F.array(*(F.lit(int(r)).cast("long") for r in ranks))).collect()
+    return [next(float(row.x) for row in found if row.first <= r <= row.last) for r in ranks]
 
 
 def approx_percentiles(df: DataFrame, value: str, probabilities: Sequence[float], accuracy: int = 10_000) -> DataFrame:

@@ -15,20 +15,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levelwatch.session import work_dir
+from levelwatch.session import file_system, work_dir
 
 # Raised whenever a stage's rows change, so that tables of older versions are not read.
 STAGE_FORMAT = 2
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return fs.exists(p)
 
 
@@ -36,7 +30,7 @@ def fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> str:
     """A digest of the listed tables' files: path, length and modification time."""
     parts = []
     for t in sorted(tables):
-        p, fs = _fs(spark, f"{folder.rstrip('/')}/{t}.parquet")
+        p, fs = file_system(spark, f"{folder.rstrip('/')}/{t}.parquet")
         if fs.exists(p):
             it = fs.listFiles(p, True)
             while it.hasNext():

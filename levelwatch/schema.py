@@ -50,4 +50,5 @@ MODEL_VERSION = "phase1_v1"
 MODEL_PHASE = "hardware_level_only"
 SENSOR_TYPE = "Ultrasonic"
 DRIFT_RATIO_RANGE = (0.5, 2.0)
+ERROR_CODE = -9999.0  # sent by live sensors instead of a value
 PROFILE_PROBABILITIES = [0.01, 0.10, 0.50, 0.90, 0.99]

@@ -60,6 +60,12 @@ def work_dir(spark: SparkSession) -> str:
     return _local_work_dirs[app]
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the work folder."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"

@@ -79,6 +79,15 @@ def live_readings(
     )
 
 
+def typed_signal(readings: DataFrame, sensors: DataFrame, types: DataFrame, pattern: str = TYPE_PATTERN) -> DataFrame:
+    """All raw values of matching sensors, without the node join (unplaced sensors stay)."""
+    joined = join_dimension(readings.select("reading_id", "sensor_id", "time_stamp", "raw_value"),
+                            typed_sensors(sensors, types, pattern).select("sensor_id"), "sensor_id")
+    return joined.select(
+        "reading_id", "sensor_id", F.col("time_stamp").alias("time"), nan_to_null(F.col("raw_value")).alias("raw_value")
+    )
+
+
 def drift_live_signal(
     readings: DataFrame,
     sensors: DataFrame,
@@ -87,13 +96,8 @@ def drift_live_signal(
     lookback_hours: float = DRIFT_LOOKBACK_HOURS,
     pattern: str = TYPE_PATTERN,
 ) -> DataFrame:
-    """Recent raw values of matching sensors, without the node join (unplaced sensors stay)."""
-    recent = readings.where(F.col("time_stamp") >= since(as_of, hours=lookback_hours))
-    joined = join_dimension(recent.select("reading_id", "sensor_id", "time_stamp", "raw_value"),
-                            typed_sensors(sensors, types, pattern).select("sensor_id"), "sensor_id")
-    return joined.select(
-        "reading_id", "sensor_id", F.col("time_stamp").alias("time"), nan_to_null(F.col("raw_value")).alias("raw_value")
-    )
+    """``typed_signal`` of the last ``lookback_hours`` before ``as_of``."""
+    return typed_signal(readings.where(F.col("time_stamp") >= since(as_of, hours=lookback_hours)), sensors, types, pattern)
 
 
 def live_sensor_freshness(signal: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levelwatch.session import file_system
+
 CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CURRENT = "edition=current"
@@ -20,6 +22,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    place, fs = file_system(spark, folder)
+    return {f.getPath().getName() for f in fs.listStatus(place)} if fs.exists(place) else set()
+
+
 def publish(df: DataFrame, path: str, form: str = "parquet", **options: str) -> DataFrame:
     """Replace the table published at ``path`` by ``df``, and return it as published.
 
@@ -30,12 +37,11 @@ def publish(df: DataFrame, path: str, form: str = "parquet", **options: str) ->
     """
     if "edition" in df.columns:
         raise ValueError("a published table cannot have a column named edition")
-    rows = Observation()
-    counted = df.observe(rows, F.count(F.lit(1)).alias("n")).withColumn("edition", F.lit("current"))
+    before = _file_names(df.sparkSession, f"{path}/{_CURRENT}")
     # Only partitions with new rows are replaced, and only when the job commits.
-    (counted.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
+    (df.withColumn("edition", F.lit("current")).write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
      .partitionBy("edition").format(form).save(path))
-    if not rows.get["n"]:
+    if _file_names(df.sparkSession, f"{path}/{_CURRENT}") == before:  # no rows, so nothing was replaced
         df.limit(0).write.mode("overwrite").options(**options).format(form).save(f"{path}/{_CURRENT}")
     return df.sparkSession.read.schema(df.schema).options(**options).format(form).load(f"{path}/{_CURRENT}")
 
