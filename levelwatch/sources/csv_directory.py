@@ -1,9 +1,9 @@
 """Station CSV files in a directory: the export as written by the station loggers.
 
 Every ``*.csv`` file directly in the directory (not recursive, case-sensitive) is a
-station CSV. Only each file's header line is read on the driver, to match fields by
-name; the data lines are read and parsed by Spark tasks with the same operators as the
-table form of the export (``levelwatch.sources.station_csv``).
+station CSV. The driver only lists the files; header lines and data are read and parsed by
+Spark tasks, with the same operators as the table form of the export
+(``levelwatch.sources.station_csv``).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levelwatch.session import materialize
 from levelwatch.sources.station_csv import StationCsvError, ingest_station_tables
 
 
@@ -19,36 +20,17 @@ def decode_uri(uri: F.Column) -> F.Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return line or ""
-
-
 def ingest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Typed readings of the given station CSV files (validated, as the batch ingest)."""
-    names = [p.rsplit("/", 1)[-1] for p in paths]
-    files = spark.createDataFrame([(n, _first_line(spark, p)) for n, p in zip(names, paths)],
-                                  "file_name string, header_line string")
-    text = (
-        spark.read.text(paths)
-        .select(F.element_at(F.split(decode_uri(F.col("_metadata.file_path")), "/"), -1).alias("file_name"),
-                F.col("value").alias("line_text"))
-    )
-    lines = (
-        text.join(F.broadcast(files), "file_name")
-        .where(F.col("line_text") != F.col("header_line"))
-        .select("file_name", F.monotonically_increasing_id().alias("line_no"), "line_text")
-    )
-    return ingest_station_tables(files, lines)
-
+    text = spark.read.text(paths).select(
+        F.element_at(F.split(decode_uri(F.col("_metadata.file_path")), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line_text"))
+    # One task reads the block at the start of a file, line by line, so the smallest number is that of the first line.
+    first = text.where("block = 0").groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header_line"))
+    named = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "file_name string")
+    files = materialize(named.join(first, "file_name", "left").select("file_name", F.coalesce("header_line", F.lit("")).alias("header_line")))
+    # Header lines stay among the data: their time does not parse, so the ingest drops them.
+    return ingest_station_tables(files, text.select("file_name", "line_no", "line_text"))
 
 
 def list_station_csvs(spark: SparkSession, directory: str) -> list[str]:

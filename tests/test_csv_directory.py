@@ -29,6 +29,21 @@ def test_directory_equals_table_form(spark, tmp_path):
     assert {r.station_id for r in got.collect()} == {"a b+c.v1", "Örnsjö 01"}
 
 
+def test_headers_of_files_read_in_blocks(spark, tmp_path):
+    name, (header, *lines) = next(iter(FILES.items()))
+    for i in range(3):
+        (tmp_path / f"{i}-{name}").write_text("\n".join([header, *lines * 200]) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert ingest_directory(spark, str(tmp_path)).count() == 3 * 400
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    (tmp_path / "empty.csv").write_text("")
+    with pytest.raises(StationCsvError, match="empty.csv: missing time"):
+        ingest_directory(spark, str(tmp_path))
+
+
 def test_empty_directory_fails(spark, tmp_path):
     with pytest.raises(StationCsvError):
         ingest_directory(spark, str(tmp_path))
