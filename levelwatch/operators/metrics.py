@@ -2,16 +2,16 @@
 
 Every metric derives from one pass of counts (the confusion matrix) except the ROC
 AUC, which is exact: it sums, over distinct scores, positives times the negatives
-ranked below (ties counted half). The running count of negatives is a prefix sum
-over the score order, done per score range (ranges cut at approximate quantiles) plus
-a small carried offset, so no task sorts all scores.
+ranked below (ties counted half), with running sums that no task computes alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from levelwatch.operators.quantiles import running_sums
+
 CONFUSION_COLUMNS = ["true_negative", "false_positive", "false_negative", "true_positive"]
 
 
@@ -44,41 +44,22 @@ def binary_metrics(confusion: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(df: DataFrame, label: str = "target", score: str = "score", slices: int = 256) -> DataFrame:
+def roc_auc(df: DataFrame, label: str = "target", score: str = "score") -> DataFrame:
     """Exact ROC AUC with ties counted half: one row of positives, negatives and roc_auc.
 
-    NULL when either class is absent. Scores are grouped (map-side combined), cut into
-    ``slices`` ranges at approximate quantiles, and the negatives below each score are a
-    prefix sum within its range plus the total of earlier ranges.
+    NULL when either class is absent. Scores are grouped first; each distinct score counts
+    its positives times the negatives below it.
     """
-    per_score = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).groupBy(F.col(score).alias("s")).agg(
+    per_score = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).groupBy(F.lit(0).alias("g"), F.col(score).alias("x")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    cuts = per_score.agg(
-        F.percentile_approx("s", [i / slices for i in range(1, slices)], 10_000).alias("c")
-    ).first().c or []
-    cuts = sorted(set(cuts))
-    bounds = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    # slice index: number of cut points strictly below the score
-    sliced = per_score.withColumn("_slice", F.size(F.filter(bounds, lambda c: c < F.col("s"))))
-    w = Window.partitionBy("_slice").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    totals = sliced.groupBy("_slice").agg(F.sum("neg").alias("_slice_neg"))
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_slice", F.coalesce(F.sum("_slice_neg").over(earlier), F.lit(0)).alias("_offset"))
-    joined = local.join(F.broadcast(offsets), "_slice")
-    contrib = F.col("pos") * (F.col("_offset") + F.col("_neg_below") + F.col("neg") / F.lit(2.0))
-    agg = joined.agg(
-        F.sum("pos").cast("long").alias("positives"),
-        F.sum("neg").cast("long").alias("negatives"),
-        F.sum(contrib).alias("_u"),
-    )
-    p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
-    return agg.select(
-        p.cast("long").alias("positives"),
-        n.cast("long").alias("negatives"),
-        F.when((p > 0) & (n > 0), F.col("_u") / (p.cast("double") * n.cast("double"))).alias("roc_auc"),
+    agg = running_sums(per_score, ["neg"]).agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
+        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_u"),
     )
+    p, n = F.col("positives"), F.col("negatives")
+    return agg.select(p, n, F.when((p > 0) & (n > 0), F.col("_u") / (p.cast("double") * n.cast("double"))).alias("roc_auc"))
 
 
 def _per_class_rows(df: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -19,24 +19,32 @@ from pyspark.sql import functions as F
 from levelwatch.session import materialize
 
 
+def running_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with, for each of ``columns``, its sum over smaller x (``<column>_before``) and over all rows (``<column>_all``), within g.
+
+    ``rows`` has g and x, no pair of them twice. No task holds more than its range of a group.
+    """
+    placed = materialize(rows.repartitionByRange("g", "x").withColumn("part", F.spark_partition_id()))
+    group, before = Window.partitionBy("g"), (Window.unboundedPreceding, -1)
+    start = lambda c: F.coalesce(F.sum(c).over(group.orderBy("part").rowsBetween(*before)), F.lit(0))
+    parts = placed.groupBy("g", "part").agg(*(F.sum(c).alias(c) for c in columns)).select(
+        F.col("g").alias("_g"), F.col("part").alias("_part"), *(F.sum(c).over(group).alias(f"{c}_all") for c in columns),
+        *(start(c).alias(f"_{c}_start") for c in columns))
+    within = Window.partitionBy("part", "g").orderBy("x").rowsBetween(*before)
+    return (placed.withColumns({f"_{c}_within": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in columns})
+            .join(parts, F.col("g").eqNullSafe(F.col("_g")) & (F.col("part") == F.col("_part")))
+            .select(*rows.columns, *((F.col(f"_{c}_start") + F.col(f"_{c}_within")).alias(f"{c}_before") for c in columns),
+                    *(f"{c}_all" for c in columns)))
+
+
 def _values_at(data: DataFrame, ranks: Column) -> DataFrame:
     """Rows of g, m (values in the group), x, first and last rank of x, for x at the wanted ``ranks``.
 
     ``data`` has columns g and x without nulls in x; ``ranks`` is an array of 0-based
     ranks, which may depend on ``m``.
     """
-    counted = data.groupBy("g", "x").agg(F.count(F.lit(1)).alias("n"))
-    placed = materialize(counted.repartitionByRange("g", "x").withColumn("part", F.spark_partition_id()))
-    group = Window.partitionBy("g")
-    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (placed.groupBy("g", "part").agg(F.sum("n").alias("total"))
-             .select(F.col("g").alias("_g"), F.col("part").alias("_part"), F.sum("total").over(group).alias("m"),
-                     F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start")))
-    up_to = F.sum("n").over(Window.partitionBy("part", "g").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = (placed.withColumn("up_to", up_to)
-              .join(parts, F.col("g").eqNullSafe(F.col("_g")) & (F.col("part") == F.col("_part")))
-              .select("g", "m", "x", (F.col("start") + F.col("up_to") - F.col("n")).alias("first"),
-                      (F.col("start") + F.col("up_to") - 1).alias("last")))
+    ranked = running_sums(data.groupBy("g", "x").agg(F.count(F.lit(1)).alias("n")), ["n"]).select(
+        "g", F.col("n_all").alias("m"), "x", F.col("n_before").alias("first"), (F.col("n_before") + F.col("n") - 1).alias("last"))
     return ranked.where(F.exists(ranks, lambda r: r.between(F.col("first"), F.col("last"))))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from levelwatch.operators import live as LV
 from levelwatch.operators.metrics import one_row_join
 from levelwatch.schema import COOLDOWN_MINUTES, DRIFT_LOOKBACK_HOURS, SCORING_LOOKBACK_HOURS
+from levelwatch.session import materialize
 from levelwatch.sources import live_db as DB
 from levelwatch.sources.tables import read_table
 
@@ -39,25 +40,25 @@ def fetch_drift_signal(spark: SparkSession, folder: str, as_of: dt.datetime = LI
     return DB.drift_live_signal(t["sensor_reading"], t["sensor"], t["sensor_type"], as_of, lookback_hours)
 
 
-def live_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return fetch_live(spark, folder)
+def live_readings(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
+    return fetch_live(spark, folder, as_of)
 
 
-def drift_live_signal(spark: SparkSession, folder: str) -> DataFrame:
-    return fetch_drift_signal(spark, folder)
+def drift_live_signal(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
+    return fetch_drift_signal(spark, folder, as_of)
 
 
-def live_grid_features(spark: SparkSession, folder: str) -> DataFrame:
-    return LV.live_grid_features(fetch_live(spark, folder))
+def live_grid_features(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
+    return LV.live_grid_features(fetch_live(spark, folder, as_of))
 
 
-def live_gate(spark: SparkSession, folder: str) -> DataFrame:
+def live_gate(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
     """Latest live grid row per station with its gate verdict (all feature columns kept)."""
-    return LV.completeness_gate(LV.live_grid_features(fetch_live(spark, folder)))
+    return LV.completeness_gate(LV.live_grid_features(fetch_live(spark, folder, as_of)))
 
 
-def live_completeness_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return live_gate(spark, folder).select(
+def live_completeness_gate(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
+    return live_gate(spark, folder, as_of).select(
         "station_id", "location_id", F.col("time").alias("latest_time"), "grid_buckets", "passes"
     )
 
@@ -65,23 +66,23 @@ def live_completeness_gate(spark: SparkSession, folder: str) -> DataFrame:
 def cooldown_candidates(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK,
                         cooldown_minutes: float = COOLDOWN_MINUTES) -> DataFrame:
     """Passing stations judged by the cooldown (all feature columns kept)."""
-    gate = live_gate(spark, folder).where(F.col("passes"))
+    gate = live_gate(spark, folder, as_of).where(F.col("passes"))
     return LV.cooldown_filter(gate, read_table(spark, folder, "prediction"), as_of, cooldown_minutes)
 
 
-def cooldown_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return cooldown_candidates(spark, folder).select("station_id", "location_id", "time", "kept", "reason")
+def cooldown_filter(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
+    return cooldown_candidates(spark, folder, as_of).select("station_id", "location_id", "time", "kept", "reason")
 
 
-def recent_prediction_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return LV.recent_prediction_locations(read_table(spark, folder, "prediction"), LIVE_CLOCK)
+def recent_prediction_locations(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
+    return LV.recent_prediction_locations(read_table(spark, folder, "prediction"), as_of)
 
 
-def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+def run_counts(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
     """The counts of one live scoring run, independent of model scores."""
-    live = fetch_live(spark, folder)
-    gate = LV.completeness_gate(LV.live_grid_features(live))
-    judged = LV.cooldown_filter(gate.where(F.col("passes")), read_table(spark, folder, "prediction"), LIVE_CLOCK)
+    live = fetch_live(spark, folder, as_of)
+    gate = materialize(LV.completeness_gate(LV.live_grid_features(live)))  # read by the counts and by the cooldown
+    judged = LV.cooldown_filter(gate.where(F.col("passes")), read_table(spark, folder, "prediction"), as_of)
     return run_count_frame(live, gate, judged)
 
 
@@ -98,8 +99,8 @@ def run_count_frame(live: DataFrame, gate: DataFrame, judged: DataFrame) -> Data
     return one_row_join(fetched, built, kept)
 
 
-def live_sensor_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    return DB.live_sensor_freshness(fetch_drift_signal(spark, folder), LIVE_CLOCK)
+def live_sensor_freshness(spark: SparkSession, folder: str, as_of: dt.datetime = LIVE_CLOCK) -> DataFrame:
+    return DB.live_sensor_freshness(fetch_drift_signal(spark, folder, as_of), as_of)
 
 
 def approx_distinct_sensors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +117,7 @@ def prediction_history_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_location_risk(spark: SparkSession, folder: str) -> DataFrame:
     return LV.latest_location_risk(read_table(spark, folder, "prediction"))
+
+
+def location_risk_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return LV.location_risk_timeline(read_table(spark, folder, "prediction"))

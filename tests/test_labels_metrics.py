@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from levelwatch.operators import metrics as M
 from levelwatch.operators.labeling import split_cuts
 from levelwatch.operators.profiles import profile_rows
-from levelwatch.operators.quantiles import approx_percentiles, exact_percentiles, order_statistic
+from levelwatch.operators.quantiles import approx_percentiles, exact_percentiles, order_statistics
 
 
 def test_split_sizes(spark):
@@ -32,7 +32,7 @@ def test_quantiles_are_exact_on_any_partitioning(spark):
     assert np.allclose(found, np.quantile(values, probs), rtol=1e-14)
     assert found == elsewhere  # to the last bit, however the rows are dealt out
     srt = np.sort(values)
-    assert all(order_statistic(big, "x", k) == srt[k] for k in (0, 17, 2999, 4500, len(values) - 1))
+    assert all(order_statistics(big, "x", [k])[0] == srt[k] for k in (0, 17, 2999, 4500, len(values) - 1))
 
 
 def test_approx_percentiles_rank_error(spark):
@@ -90,7 +90,7 @@ def test_auc_matches_pair_count(spark):
     pos = [s for s, y in zip(scores, labels) if y == 1]
     neg = [s for s, y in zip(scores, labels) if y == 0]
     brute = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
-    got = M.roc_auc(_scored(spark, labels, scores), slices=7).first().roc_auc
+    got = M.roc_auc(_scored(spark, labels, scores)).first().roc_auc
     assert math.isclose(got, brute, rel_tol=1e-12)
 
 
