@@ -215,9 +215,12 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = SAMPLE_ROWS) -> Lexicon:
 
 
 def learn_from(documents: DataFrame, labels: DataFrame) -> Lexicon:
-    """A lexicon from the labels that may be learned from."""
-    known = labels.where(learnable()).select("doc_id", "toxic")
-    return learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id"))
+    """A lexicon from the labels that may be learned from, at most about ``SAMPLE_ROWS`` of them.
+
+    The sample is drawn from the labels alone, so only its own texts are fetched.
+    """
+    known = bounded_sample(labels.where(learnable() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id", SAMPLE_ROWS)
+    return learn_lexicon(documents.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
