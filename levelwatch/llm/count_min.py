@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from levelwatch.llm.hashing import mixed
+from levelwatch.llm.storage import open_shared
 from levelwatch.llm.texts import utf8
+from levelwatch.session import run_dir
 
 SKETCH_ROWS = 2
 # Cells of a sketch row, as powers of two. Beyond the largest size the sketch lets more
@@ -38,14 +43,14 @@ class Sketch(NamedTuple):
         return maybe
 
 
-def sketch_repeats(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], text_bytes: int) -> Sketch:
-    """A sketch of the hashes that occur at least twice in the texts, given ``hashes`` of one text.
+def sketch_repeats(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], n_hashes: int) -> Broadcast:
+    """A sketch of the hashes that occur at least twice in the texts, given ``hashes`` of one text; see ``open_sketch``.
 
-    ``text_bytes``, the length of all texts, sets the number of cells: about two a word.
-    Each task sends only the cells it counted, and the merged sketch has a fixed largest
-    size, 256 MB for both rows.
+    ``n_hashes``, about how many there are in all, sets the number of cells: two to four for each.
+    Each task sends only the cells it counted. The merged sketch stays in the shared work
+    folder, where workers read it; it has a fixed largest size, 256 MB for both rows.
     """
-    power = min(CELLS_MOST, max(CELLS_LEAST, (text_bytes // 3).bit_length()))
+    power = min(CELLS_MOST, max(CELLS_LEAST, (2 * n_hashes).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [hashes(t) for batch in batches for t in utf8(batch["text"])]
@@ -80,8 +85,21 @@ def sketch_repeats(texts: DataFrame, hashes: Callable[[bytes], np.ndarray], text
 
     kinds = "row int, segment int, cells binary"
     merged = (texts.select("text").mapInArrow(count, kinds).repartition("row", "segment").sortWithinPartitions("row", "segment").mapInArrow(merge, kinds))
-    bits = [np.zeros((1 << power) // 8, np.uint8) for _ in range(SKETCH_ROWS)]
-    size = (1 << _SEGMENT) // 8
-    for row, segment, cells in merged.collect():  # no more than the bits themselves, in one job
-        bits[row][segment * size:(segment + 1) * size] = np.frombuffer(cells, np.uint8)
-    return Sketch(bits, power)
+    spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "sketches")
+    merged.write.parquet(folder)
+    return spark.sparkContext.broadcast({"files": spark.read.schema(kinds).parquet(folder).inputFiles(), "power": power})
+
+
+def open_sketch(shared: Broadcast) -> Sketch:
+    """The sketch, in a task. A Python worker keeps what it reads from a broadcast, so it reads the files once."""
+    known = shared.value
+    if "sketch" not in known:
+        size = (1 << _SEGMENT) // 8
+        bits = [np.zeros((1 << known["power"]) // 8, np.uint8) for _ in range(SKETCH_ROWS)]
+        for name in known["files"]:
+            with open_shared(unquote(name)) as file:
+                for batch in pq.ParquetFile(file).iter_batches(1000):
+                    for row, segment, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                        bits[row][segment * size:(segment + 1) * size] = np.frombuffer(cells, np.uint8)
+        known["sketch"] = Sketch(bits, known["power"])
+    return known["sketch"]

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelwatch.llm.components import connected_components
-from levelwatch.llm.count_min import Sketch, sketch_repeats
+from levelwatch.llm.count_min import open_sketch, sketch_repeats
 from levelwatch.llm.hashing import RunHashes, mixed, word_hashes
 from levelwatch.llm.texts import text_of, utf8
 from levelwatch.session import materialize
@@ -95,10 +95,10 @@ def _describe(documents: DataFrame, length: int, percent: int) -> DataFrame:
     texts = documents.select("doc_id", text_of().alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shingles = _Shingles(length)
-    sketch = documents.sparkSession.sparkContext.broadcast(tuple(sketch_repeats(texts, shingles.of, size)))
+    sketch = sketch_repeats(texts, shingles.of, size // 6)
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Sketch(*sketch.value)
+        known = open_sketch(sketch)
         for batch in batches:
             rows = []
             for text in utf8(batch):

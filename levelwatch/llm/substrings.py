@@ -3,8 +3,10 @@
 A window is a run of 20 successive words. Words covered by a window that also starts
 earlier, in a document with a smaller id or further up in the same one, are removed.
 
-First pass: every task counts its windows in a count-min sketch, and the merged sketch
-tells which windows may occur twice. It only ever overestimates, so none is lost. Second
+First pass: of each window only its anchor counts, the part of 12 words with the smallest hash.
+Equal windows have equal anchors, and successive windows mostly share theirs, so there is one
+for about five words. Every task counts its anchors in a count-min sketch, and the merged
+sketch tells which may occur twice. It only ever overestimates, so no repeated window is lost. Second
 pass: each task groups just those windows exactly. All but its first occurrence of a
 window are repeats already; the first ones of all tasks are then compared, so even a
 window that a third of all documents hold sends one entry per task.
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelwatch.llm.count_min import Sketch, sketch_repeats
+from levelwatch.llm.count_min import open_sketch, sketch_repeats
 from levelwatch.llm.hashing import RunHashes, mixed, word_hashes
 from levelwatch.llm.texts import text_of, utf8
 from levelwatch.sources.tables import read_table
@@ -31,6 +33,27 @@ _MARKS = "id long, text_hash long, marks binary"
 _ENTRY = np.dtype([("hash", "<u8"), ("check", "<u4"), ("id", "<i8"), ("start", "<i4"), ("text_hash", "<u4")])
 
 
+class _Anchors:
+    """For every window of a text, the shorter run of words in it that has the smallest hash, the first of equal ones."""
+
+    def __init__(self, length: int):
+        self.runs = RunHashes(max(1, length * 3 // 5))
+        self.span = length - self.runs.length + 1  # runs in a window
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all anchors, each place once, and for every window which of them is its own."""
+        hashes = self.runs.of(words)
+        if len(hashes) < self.span:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        least, at, width = hashes, np.arange(len(hashes)), 1
+        while width < self.span:  # the least of twice as many runs each time
+            step = min(width, self.span - width)
+            right = least[step:] < least[:-step]
+            least, at, width = np.where(right, least[step:], least[:-step]), np.where(right, at[step:], at[:-step]), width + step
+        new = np.concatenate([[True], at[1:] != at[:-1]])
+        return hashes[at[new]], np.cumsum(new) - 1
+
+
 def _ordered(entries: np.ndarray, *fields: str) -> np.ndarray:
     return entries[np.lexsort([entries[f] for f in reversed(fields)])]
 
@@ -58,18 +81,19 @@ def repeated_windows(texts: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Window starts to remove, packed: rows of id, text_hash and marks; a text may have several rows."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     runs = RunHashes(length)
-    sketch = texts.sparkSession.sparkContext.broadcast(tuple(sketch_repeats(texts, lambda text: runs.of(word_hashes(text.split())), size)))
+    anchors = _Anchors(length)
+    sketch = sketch_repeats(texts, lambda text: anchors.of(word_hashes(text.split()))[0], size // 30)
     bucket_bits = min(16, max(5, (size >> 26).bit_length()))
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found = Sketch(*sketch.value), []
+        known, found = open_sketch(sketch), []
         for batch in batches:
             for doc, text_hash, text in zip(batch["id"].to_pylist(), batch["text_hash"].to_pylist(), utf8(batch["text"]), strict=True):
                 hashes = word_hashes(text.split())
-                windows = runs.of(hashes)
-                maybe = known.may_repeat(windows)
+                anchored, places = anchors.of(hashes)
+                maybe = known.may_repeat(anchored)
                 if maybe.any():
-                    starts = np.flatnonzero(maybe)
+                    starts, windows = np.flatnonzero(maybe[places]), runs.of(hashes)
                     entries = np.empty(len(starts), _ENTRY)
                     entries["hash"], entries["start"], entries["id"], entries["text_hash"] = windows[starts], starts, doc, text_hash
                     entries["check"] = runs.of(mixed(hashes))[starts] >> np.uint64(32)

@@ -56,6 +56,18 @@ def test_passages_match_a_plain_scan(documents):
     assert dict(map(tuple, found)) == expected
 
 
+def test_anchors_are_the_first_smallest_runs():
+    draw = np.random.default_rng(7)
+    for length in (1, 2, 5, 20):
+        anchors = substrings._Anchors(length)
+        for words_ in (draw.integers(0, 3, 200).astype(np.uint64), np.zeros(50, np.uint64), np.arange(length, dtype=np.uint64), np.zeros(0, np.uint64)):
+            hashes, places = anchors.of(words_)
+            runs = anchors.runs.of(words_).tolist()
+            expected = [min(range(i, i + anchors.span), key=lambda k: (runs[k], k)) for i in range(len(words_) - length + 1)]
+            at = sorted(set(expected))
+            assert hashes.tolist() == [runs[k] for k in at] and places.tolist() == [at.index(k) for k in expected]
+
+
 def test_near_duplicates_match_all_pairs(documents):
     sets = {}
     for i, text in enumerate(TEXTS):
