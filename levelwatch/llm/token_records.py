@@ -34,7 +34,8 @@ END_ID = 2
 # Distinct words whose ids a Python worker remembers, about 200 bytes each.
 _MEMO_WORDS = 800_000
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
-_PLAIN_WORD = re.compile(f"([A-Za-z{_ACCENTED}{_ACCENTED[:-2].upper()}]+)([.,]?)")
+_PLAIN_WORD = re.compile(f"[A-Za-z{_ACCENTED}{_ACCENTED[:-2].upper()}]+").fullmatch
+_LAST_MARK = re.compile(rb"(?<=[a-z\x80-\xff])([.,])(?!\S)")
 _ENTRY = pa.schema([("doc_id", pa.int64()), ("shard", pa.string()), ("offset", pa.int64()),
                     ("n_tokens", pa.int64()), ("id_bytes", pa.int32()), ("start_in_shard", pa.int64())])
 
@@ -65,23 +66,20 @@ class _Encoder:
         self.known: dict[bytes, bytes] = {}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(c): spell(c)[0][0] for c in _ACCENTED}
-        self.marks = {m: self._whole([m])[0] for m in ("", ".", ",")}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._whole([t.decode() for t in texts])
-        split = [t.split() for t in texts]
+        # Writings that differ in capitals or in a last mark share an entry. Lower case could turn text into a special token.
+        split = [_LAST_MARK.sub(rb" \1", t.lower()).split() if b"<|" not in t else t.split() for t in texts]
         new = set().union(*split).difference(self.known)
         full = len(self.known) + len(new) > _MEMO_WORDS
         known = ChainMap({}, self.known) if full else self.known
         other = []
         for word in new:
-            m = _PLAIN_WORD.fullmatch(word.decode())
-            if m:
-                letters = m[1].lower()
-                stem = letters.encode()
-                known[stem] = ids = known.get(stem) or self._letters(letters)
-                known[word] = ids + self.marks[m[2]]
+            letters = word.decode()
+            if _PLAIN_WORD(letters):
+                known[word] = self._letters(letters.lower())
             else:
                 other.append(word)
         known.update(zip(other, self._whole([w.decode() for w in other]), strict=True))
