@@ -15,13 +15,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from levelwatch.llm.hashing import mixed, word_hashes
-from levelwatch.llm.texts import text_of, utf8
-from levelwatch.sources.tables import read_table
+from levelwatch.llm.texts import utf8
 
 BITS = 128
 RADIUS = 6
@@ -87,50 +86,3 @@ def near_fingerprints(fingerprints: DataFrame, name: str = "fingerprint", radius
     a, b = tables.select("key", F.col("f").alias("a")), tables.select("key", F.col("f").alias("b"))
     return (a.join(b, "key").where((F.col("a") < F.col("b")) & (distance("a", "b") <= radius))
             .select("a", "b", distance("a", "b").alias("distance")).distinct())
-
-
-def with_next(rows: DataFrame, rows_per_range: int = 4000) -> DataFrame:
-    """The rows with ``next``: a struct of the row that follows by doc_id; the last is followed by the first.
-
-    Ids are cut into ranges of about equal size, 10,000 at most. The first row of each
-    range is also sent to the range before, so the rows are shuffled once and no task
-    sorts them all. Rows that tie in doc_id follow each other by text.
-    """
-    ids = rows.select("doc_id")
-    n_cuts = min(10_000, ids.count() // rows_per_range)
-    shares = [(k + 1) / (n_cuts + 1) for k in range(n_cuts)]
-    cuts = ids.agg(F.percentile_approx("doc_id", shares, 100_000)).first()[0] if shares else []
-    edges = np.unique(np.array(cuts or [], np.int64))
-
-    @F.arrow_udf(IntegerType())
-    def range_of(values: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(edges, values.to_numpy(zero_copy_only=False), side="right").astype(np.int32))
-
-    firsts = sorted(map(tuple, ids.groupBy(range_of("doc_id").alias("range")).agg(F.min("doc_id")).collect()))
-    sent = [(first, firsts[k - 1][0]) for k, (_, first) in enumerate(firsts)]
-    leading = F.broadcast(rows.sparkSession.createDataFrame(sent, "first long, before int"))
-    places = F.array_compact(F.array(
-        F.struct(range_of("doc_id").alias("range"), F.lit(0).alias("ahead")),
-        F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("range"), F.lit(1).alias("ahead")))))
-    placed = (rows.join(leading, F.col("doc_id") == F.col("first"), "left")
-              .select(*rows.columns, F.explode(places).alias("place")))
-    line = Window.partitionBy("place.range").orderBy("place.ahead", "doc_id", "text")
-    return (placed.withColumn("next", F.lead(F.struct(*rows.columns)).over(line))
-            .where("place.ahead = 0").select(*rows.columns, "next"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, and how they tell an edited text from an unrelated one.
-
-    The edited text has its last quarter replaced by the beginning of the next document.
-    """
-    documents = read_table(spark, folder, "documents").select("doc_id", text_of().alias("text"))
-    pairs = with_next(documents.withColumn("own", fingerprint("text")))
-    n_chars = F.length("text")
-    quarter = F.floor(n_chars / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - quarter), F.substring("next.text", F.lit(1), quarter))
-    texts = pairs.select("doc_id", n_chars.cast("long").alias("n_chars"), "own", F.col("next.own").alias("next"), edited.alias("text"))
-    marked = texts.withColumn("edited", fingerprint("text"))
-    return marked.select("doc_id", "n_chars", F.sha2(F.col("text").cast("binary"), 256).alias("edited_sha256"),
-                         as_text("own").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
-                         likeness("own", "edited").alias("near_edited"), likeness("own", "next").alias("near_next"))
