@@ -32,7 +32,8 @@ def _bits(terms: np.ndarray) -> np.ndarray:
     return np.unpackbits(np.stack([mixed(terms), mixed(~terms)], 1).view(np.uint8), axis=1)
 
 
-def _fingerprint(text: bytes) -> np.ndarray:
+def fingerprint_of(text: bytes) -> np.ndarray:
+    """The fingerprint of one text in UTF-8, as two 64-bit integers."""
     words = text.lower().split()
     h = np.zeros(len(words) + 2, np.uint64)  # zeros mark both ends of the text
     h[1:-1] = word_hashes(words)
@@ -50,7 +51,7 @@ def _fingerprint(text: bytes) -> np.ndarray:
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The 128-bit fingerprint of whole texts, as two longs. Null and empty texts share one."""
     for texts in batches:
-        found = np.array([_fingerprint(t) for t in utf8(texts)], np.int64).reshape(-1, 2)
+        found = np.array([fingerprint_of(t) for t in utf8(texts)], np.int64).reshape(-1, 2)
         yield pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], fields=list(_ARROW))
 
 
