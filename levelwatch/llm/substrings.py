@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from levelwatch.llm.count_min import open_sketch, sketch_repeats
 from levelwatch.llm.hashing import RunHashes, mixed, word_hashes
-from levelwatch.llm.texts import text_of, utf8
+from levelwatch.llm.texts import free_name, text_of, utf8
 from levelwatch.sources.tables import read_table
 
 WINDOW_WORDS = 20
@@ -157,10 +157,11 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_WORDS, name: str =
     and rows that repeat id and text are one document: each keeps what the first keeps.
     A column of that name is replaced; other columns stay.
     """
+    own_id, own_hash, mark_id, mark_hash, packed_marks = (free_name(documents, n) for n in ("_id", "_hash", "_mark_id", "_mark_hash", "_marks"))
     keyed = documents.drop(name).withColumns({
-        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "_hash": F.crc32(text_of().cast("binary"))})
-    marks = (repeated_windows(keyed.select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), text_of().alias("text")), length)
-             .groupBy(F.col("id").alias("_mark_id"), F.col("text_hash").alias("_mark_hash")).agg(F.collect_list("marks").alias("_marks")))
+        own_id: F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), own_hash: F.crc32(text_of().cast("binary"))})
+    marks = (repeated_windows(keyed.select(F.col(own_id).alias("id"), F.col(own_hash).alias("text_hash"), text_of().alias("text")), length)
+             .groupBy(F.col("id").alias(mark_id), F.col("text_hash").alias(mark_hash)).agg(F.collect_list("marks").alias(packed_marks)))
 
     def keep(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, packed in batches:
@@ -179,8 +180,8 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_WORDS, name: str =
             columns = zip(*rows) if rows else ((), (), ())
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["n_words", "n_removed", "text"])
 
-    joined = keyed.join(marks, (F.col("_id") == F.col("_mark_id")) & (F.col("_hash") == F.col("_mark_hash")), "left")
-    kept = F.arrow_udf(keep, "struct<n_words: bigint, n_removed: bigint, text: string>")("text", "_marks")
+    joined = keyed.join(marks, (F.col(own_id) == F.col(mark_id)) & (F.col(own_hash) == F.col(mark_hash)), "left")
+    kept = F.arrow_udf(keep, "struct<n_words: bigint, n_removed: bigint, text: string>")("text", packed_marks)
     return joined.withColumn(name, kept).select(*(c for c in documents.columns if c != name), name)
 
 

@@ -20,6 +20,14 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or what follows from it by adding underscores until no column of the table has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bounded_sample(labelled: DataFrame, key: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` of the rows at most, chosen by a hash of ``key`` so that reruns agree."""
     rows = max(1, labelled.count())

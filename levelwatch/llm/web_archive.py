@@ -184,9 +184,9 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     captures = assemble(records)
     fields = F.element_at("metadata.payload", 1).cast("string")
     return captures.select(
-        F.regexp_extract(fields, "page-id: (-?[0-9]+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract(fields, "page-id: (-?[0-9]+)", 1).try_cast("long").alias("page_id"),
         "payload_bytes",
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         "record_type",
-        F.regexp_extract("refers_to", "^urn:page:(-?[0-9]+):", 1).cast("long").alias("refers_to"),
+        F.regexp_extract("refers_to", "^urn:page:(-?[0-9]+):", 1).try_cast("long").alias("refers_to"),
         "target_uri", F.col("request.record_id").isNotNull().alias("has_request"))

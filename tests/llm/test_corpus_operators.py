@@ -240,3 +240,19 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
         after = stage(spark, docs, folder)
         assert after.columns == docs.columns
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_columns_with_the_names_of_helpers_stay(spark, odd, data_dir):
+    import corpus_pipeline
+
+    names = ["_id", "_hash", "_Marks", "_toxicity", "_hits"]
+    marked = odd.withColumns({n: F.lit(n) for n in names})
+    folder = f"{data_dir}/sf0.001"
+    for after in (substrings.remove_repeats(marked), corpus_pipeline.drop_toxic(spark, marked, folder), corpus_pipeline.drop_contaminated(spark, marked, folder)):
+        assert [tuple(r) for r in after.select(*names).distinct().collect()] == [tuple(names)]
+
+
+def test_pages_without_an_id_are_kept(spark, tmp_path):
+    pages = [(1, "http://a/", "x"), (None, "http://b/", "y")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert {r.page_id for r in web_archive.page_captures(spark, str(tmp_path)).collect()} == {1, None}
