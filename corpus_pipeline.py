@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from levelwatch.llm.decontaminate import find_benchmark_text, is_contaminated
 from levelwatch.llm.mixture import mix
 from levelwatch.llm.near_duplicates import drop_near_duplicates
+from levelwatch.llm.texts import free_name
 from levelwatch.llm.token_records import default_tokenizer, write_token_records
 from levelwatch.llm.toxicity import REJECT_AT, learn_from, with_toxicity
 from levelwatch.session import run_dir
@@ -21,8 +22,9 @@ from levelwatch.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity score of rejection, by a lexicon learned from the labels in the folder."""
-    scored = with_toxicity(docs, learn_from(docs, read_table(spark, folder, "labels")), "_toxicity")
-    return scored.where(F.col("_toxicity.score") < REJECT_AT).select(*docs.columns)
+    name = free_name(docs, "_toxicity")
+    scored = with_toxicity(docs, learn_from(docs, read_table(spark, folder, "labels")), name)
+    return scored.where(F.col(name)["score"] < REJECT_AT).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +34,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth is text of the benchmark in the folder."""
-    found = find_benchmark_text(docs, read_table(spark, folder, "benchmark"), "_hits")
-    return found.where(~is_contaminated("_hits")).select(*docs.columns)
+    name = free_name(docs, "_hits")
+    found = find_benchmark_text(docs, read_table(spark, folder, "benchmark"), name)
+    return found.where(~is_contaminated(name)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
