@@ -57,14 +57,13 @@ def plan_mixture(documents: DataFrame, seed: int = SEED, **shares) -> DataFrame:
     """How often each document enters the mix: doc_id, source, size, source_size, target, copies.
 
     ``shares`` are the weights, budget and most_copies of ``source_targets``. Documents
-    without source form one source, the last. Repeated rows, and rows that agree in id,
-    source and size, share one row here and are each taken ``copies`` times. A source
-    without words has target 0. Empty documents are taken as often as others.
+    without source form one source, the last. Every row has its own place in the line, also
+    repeated rows and those without id. A source without words has target 0. Empty documents
+    are taken as often as others.
     """
-    units = materialize(documents.select("doc_id", "source", word_count().alias("size"))
-                        .groupBy("doc_id", "source", "size").agg(F.count("*").alias("n_rows")))
-    targets = source_targets(units.groupBy("source").agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size")), **shares)
-    line = numbered(units, [F.col("size"), F.xxhash64("doc_id"), F.col("doc_id")], group="source")
+    rows = materialize(documents.select("doc_id", "source", word_count().alias("size")))
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **shares)
+    line = numbered(rows, [F.col("size"), F.xxhash64("doc_id"), F.col("doc_id")], group="source")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1 << 20)) / F.lit(float(1 << 20))
     crossed = (F.floor(offset + expected * (F.col("position") + 1)) - F.floor(offset + expected * F.col("position")))
@@ -75,13 +74,21 @@ def plan_mixture(documents: DataFrame, seed: int = SEED, **shares) -> DataFrame:
 
 
 def mix(documents: DataFrame, seed: int = SEED, **shares) -> DataFrame:
-    """The documents of the mix, all columns kept, each row repeated as often as it is taken."""
-    plan = plan_mixture(documents, seed, **shares).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies"))
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (word_count() == F.col("_size")))
-    return (documents.join(plan, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*documents.columns))
+    """The documents of the mix, all columns kept, each row repeated as often as it is taken.
+
+    Rows that agree in id, source and size share what they are taken together as evenly as whole copies allow.
+    """
+    alike = lambda size: F.xxhash64("doc_id", "source", size).alias("alike")
+    plan = materialize(plan_mixture(documents, seed, **shares).groupBy(alike(F.col("size")))
+                       .agg(F.sum("copies").alias("total"), F.count("*").alias("n_rows")).where("total > 0"))
+    rows = documents.select(F.struct("*").alias("row"), alike(word_count()))
+    taken = rows.join(plan.where("n_rows = 1"), "alike").select("row", F.col("total").alias("copies"))
+    several = plan.where("n_rows > 1")
+    if not several.isEmpty():
+        placed = numbered(rows.join(several, "alike"), [F.xxhash64("row.text")], group="alike")
+        until = lambda place: F.floor(place * F.col("total") / F.col("n_rows"))
+        taken = taken.union(placed.select("row", (until(F.col("position") + 1) - until(F.col("position"))).alias("copies")).where("copies > 0"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,17 +120,20 @@ def find_personal_data(documents: DataFrame, name: str = "personal_data", text:
     match before. Null and empty texts have no spans. A column of that name is replaced;
     other columns and repeated rows stay as they are.
     """
-    found = documents.withColumn("_text", text_of(text))
-    quick = {k.name: F.col("_text").contains(k.quick) if k.quick == "@" else F.col("_text").rlike(k.quick) for k in kinds}
+    # Helper columns begin with one underscore more than any column of the documents.
+    mark = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in documents.columns))
+    whole = f"{mark}text"
+    found = documents.withColumn(whole, text_of(text))
+    quick = {k.name: F.col(whole).contains(k.quick) if k.quick == "@" else F.col(whole).rlike(k.quick) for k in kinds}
     nothing = F.array().cast("array<string>")
-    found = found.select("*", *(F.when(quick[k.name], F.regexp_extract_all("_text", F.lit(k.pattern), F.lit(0))).otherwise(nothing).alias(f"_{k.name}")
+    found = found.select("*", *(F.when(quick[k.name], F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(0))).otherwise(nothing).alias(f"{mark}{k.name}")
                                 for k in kinds))
     # The text between the matches; with the matches' lengths it gives their places.
-    found = found.select("*", *(F.when(F.size(f"_{k.name}") > 0, F.split("_text", k.pattern, -1)).otherwise(nothing).alias(f"_{k.name}_gaps") for k in kinds))
+    found = found.select("*", *(F.when(F.size(f"{mark}{k.name}") > 0, F.split(whole, k.pattern, -1)).otherwise(nothing).alias(f"{mark}{k.name}_gaps") for k in kinds))
 
     def lengths(k: Kind) -> Column:
-        pairs = F.zip_with(F.slice(f"_{k.name}_gaps", F.lit(1), F.size(f"_{k.name}")), f"_{k.name}", lambda gap, m: F.length(gap) + F.length(m))
-        return F.when(F.size(f"_{k.name}") > 0, _ends(pairs)).otherwise(F.array().cast("array<bigint>")).alias(f"_{k.name}_ends")
+        pairs = F.zip_with(F.slice(f"{mark}{k.name}_gaps", F.lit(1), F.size(f"{mark}{k.name}")), f"{mark}{k.name}", lambda gap, m: F.length(gap) + F.length(m))
+        return F.when(F.size(f"{mark}{k.name}") > 0, _ends(pairs)).otherwise(F.array().cast("array<bigint>")).alias(f"{mark}{k.name}_ends")
 
     found = found.select("*", *map(lengths, kinds))
 
@@ -140,13 +143,13 @@ def find_personal_data(documents: DataFrame, name: str = "personal_data", text:
             return F.struct(F.lit(k.name).alias("kind"), (z["end"] - F.length(z["match"])).alias("start"), z["end"].alias("end"),
                             F.when(near, F.least(F.lit(1.0), F.lit(k.certainty + 0.3))).otherwise(F.lit(k.certainty)).alias("certainty"))
 
-        together = F.arrays_zip(F.col(f"_{k.name}").alias("match"), F.slice(f"_{k.name}_gaps", F.lit(1), F.size(f"_{k.name}")).alias("gap"),
-                                F.col(f"_{k.name}_ends").alias("end"))
+        together = F.arrays_zip(F.col(f"{mark}{k.name}").alias("match"), F.slice(f"{mark}{k.name}_gaps", F.lit(1), F.size(f"{mark}{k.name}")).alias("gap"),
+                                F.col(f"{mark}{k.name}_ends").alias("end"))
         confirmed = F.transform(F.filter(together, lambda z: _valid(k.name, z["match"])), judged)
         return confirmed if k.always else F.filter(confirmed, lambda s: s["certainty"] >= REPORT_AT)
 
     kept = [c for c in documents.columns if c != name]
-    return found.select(*kept, F.concat(*(F.when(F.size(f"_{k.name}") > 0, spans(k)).otherwise(F.array().cast(SPANS)) for k in kinds)).alias(name))
+    return found.select(*kept, F.concat(*(F.when(F.size(f"{mark}{k.name}") > 0, spans(k)).otherwise(F.array().cast(SPANS)) for k in kinds)).alias(name))
 
 
 def as_text(spans: Column) -> Column:

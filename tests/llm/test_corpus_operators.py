@@ -4,6 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -144,7 +146,25 @@ def test_mixture_reaches_its_targets(odd):
     assert sum(t for _, t in sources.values()) == pytest.approx(1.5 * total)
     assert all(0 <= r.copies <= 2 and r.target <= 2 * r.source_size for r in plan)
     assert sorted(plan, key=str) == sorted(mixture.plan_mixture(odd).collect(), key=str)
-    assert mixture.mix(odd).columns == odd.columns
+    assert len(plan) == odd.count()
+    mixed = mixture.mix(odd)
+    assert mixed.columns == odd.columns
+    taken, wanted = Counter(), Counter()
+    for r in mixed.collect():
+        taken[r.doc_id, r.source, len(words(r.text))] += 1
+    for r in plan:
+        wanted[r.doc_id, r.source, r.size] += r.copies
+    assert taken == +wanted
+
+
+def test_repeated_rows_reach_their_target(spark):
+    rows = [(1, "a b c", "x")] * 40 + [(None, "d e f", "x")] * 20 + [(2, " ".join("g" * 300), "y")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixture.plan_mixture(documents, weights=(1, 1), budget=Fraction(1, 4)).where("source = 'x'").collect()
+    assert len(plan) == 60
+    assert abs(sum(r.size * r.copies for r in plan) - plan[0].target) <= 3
+    taken = mixture.mix(documents, weights=(1, 1), budget=Fraction(1, 4)).where("source = 'x'").count()
+    assert taken == sum(r.copies for r in plan)
 
 
 def test_token_records_round_trip(spark, documents):
@@ -245,10 +265,11 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
 def test_columns_with_the_names_of_helpers_stay(spark, odd, data_dir):
     import corpus_pipeline
 
-    names = ["_id", "_hash", "_Marks", "_toxicity", "_hits"]
+    names = ["_id", "_hash", "_Marks", "_toxicity", "_hits", "_email", "_text", "_text_key", "row", "alike"]
     marked = odd.withColumns({n: F.lit(n) for n in names})
     folder = f"{data_dir}/sf0.001"
-    for after in (substrings.remove_repeats(marked), corpus_pipeline.drop_toxic(spark, marked, folder), corpus_pipeline.drop_contaminated(spark, marked, folder)):
+    for after in (substrings.remove_repeats(marked), corpus_pipeline.drop_toxic(spark, marked, folder), corpus_pipeline.drop_contaminated(spark, marked, folder),
+                  corpus_pipeline.drop_copies(spark, marked, folder), mixture.mix(marked), personal_data.find_personal_data(marked)):
         assert [tuple(r) for r in after.select(*names).distinct().collect()] == [tuple(names)]
 
 
