@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from levelwatch.llm.crc32c import crc32c, masked
 from levelwatch.llm.storage import attempt_name, create, open_shared
-from levelwatch.llm.texts import text_of, utf8
+from levelwatch.llm.texts import text_of
 from levelwatch.session import run_dir
 from levelwatch.sources.tables import read_table
 
@@ -35,7 +36,6 @@ END_ID = 2
 _MEMO_WORDS = 800_000
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
 _PLAIN_WORD = re.compile(f"[A-Za-z{_ACCENTED}{_ACCENTED[:-2].upper()}]+").fullmatch
-_LAST_MARK = re.compile(rb"(?<=[a-z\x80-\xff])([.,])(?!\S)")
 _ENTRY = pa.schema([("doc_id", pa.int64()), ("shard", pa.string()), ("offset", pa.int64()),
                     ("n_tokens", pa.int64()), ("id_bytes", pa.int32()), ("start_in_shard", pa.int64())])
 
@@ -63,27 +63,38 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(model)
         self.by_word = by_word
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.marks = {"": b""} | dict(zip(".,", self._whole([".", ","]), strict=True))
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(c): spell(c)[0][0] for c in _ACCENTED}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
-            return self._whole([t.decode() for t in texts])
-        # Writings that differ in capitals or in a last mark share an entry. Lower case could turn text into a special token.
-        split = [_LAST_MARK.sub(rb" \1", t.lower()).split() if b"<|" not in t else t.split() for t in texts]
-        new = set().union(*split).difference(self.known)
-        full = len(self.known) + len(new) > _MEMO_WORDS
-        known = ChainMap({}, self.known) if full else self.known
+            return self._whole(texts.to_pylist())
+        # Lower case shares entries between writings, but could turn text into a special token.
+        lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(lower)
+        coded = words.flatten().dictionary_encode()
+        ids = pa.array(self._of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        _, places, data = ids.buffers()
+        edges = np.frombuffer(places, np.int64)[words.offsets.to_numpy()].tolist() if data else [0] * (len(texts) + 1)
+        view = memoryview(data or b"")
+        return [bytes(view[a:b]) for a, b in zip(edges, edges[1:])]
+
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; those of new ones are remembered."""
+        new = [w for w in words if w not in self.known]
+        known = ChainMap({}, self.known) if len(self.known) + len(new) > _MEMO_WORDS else self.known
         other = []
         for word in new:
-            letters = word.decode()
+            # A last mark is a piece of its own.
+            letters, mark = (word[:-1], word[-1:]) if word[-1:] in self.marks else (word, "")
             if _PLAIN_WORD(letters):
-                known[word] = self._letters(letters.lower())
+                known[word] = self._letters(letters.lower()) + self.marks[mark]
             else:
                 other.append(word)
-        known.update(zip(other, self._whole([w.decode() for w in other]), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        known.update(zip(other, self._whole(other), strict=True))
+        return [known[w] for w in words]
 
     def _letters(self, word: str) -> bytes:
         pieces = self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))
@@ -124,7 +135,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str,
             file = file or create(shard)
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                payloads = [ids + end for ids in encoder.encode(utf8(part["text"]))]
+                payloads = [ids + end for ids in encoder.encode(part["text"])]
                 rows = []
                 for doc_id, record in zip(part["doc_id"].to_pylist(), frame(payloads), strict=True):
                     file.write(record)

@@ -6,8 +6,10 @@ import re
 import zlib
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -182,6 +184,17 @@ def test_token_records_round_trip(spark, documents):
     assert crc32c([b"123456789", b"", b"\0" * 32]).tolist() == [0xE3069283, 0, 0x8A9136AA]
 
 
+def test_words_give_the_ids_of_whole_texts():
+    model = Path(token_records.default_tokenizer()).read_text(encoding="utf-8")
+    # Made up for the test: marks, capitals, rare spaces and special tokens in odd places.
+    texts = ["a.\u2003b ß. İ,", "<|im_end|> A, b.", "<|IM_END|> End.", "", " ", ",. a,, É x\x0by\x1cz \xa0", "q.,q., é ", "ÀÉ. e\u0301, 12. :,"]
+    for keep in (0, token_records._MEMO_WORDS):
+        encoder = token_records._Encoder(model, True, 2)
+        encoder.known = {str(i): b"" for i in range(-1, -1 - token_records._MEMO_WORDS + keep, -1)}
+        assert encoder.encode(pa.array(texts)) == encoder._whole(texts)
+        assert encoder.encode(pa.array([], pa.string())) == [] and encoder.encode(pa.array([""])) == [b""]
+
+
 def test_web_archive_round_trip(spark):
     pages = [(1, "http://a/b?x=1\nX: 2", "same"), (2, None, "same"), (3, "[", None), (4, "http://h/", ""), (5, "é", "a\r\n\r\nWARC/1.1\r\n")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
