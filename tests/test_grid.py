@@ -84,3 +84,14 @@ def test_coverage_and_episodes(spark):
     eps = sorted((r.start_time.minute, r.end_time.minute, r.buckets, r.peak_level, r.observed_buckets)
                  for r in hazard_episodes(grid, 5.0, chunk=2).collect())
     assert eps == [(5, 25, 5, 5.0, 2), (35, 35, 1, 6.0, 1)]
+
+
+def test_tasks_of_a_large_grid_stay_small(spark, monkeypatch):
+    """The rows of a task follow the part size, not the size of the grid."""
+    monkeypatch.setattr("levelwatch.session.PART_ROWS", 50)
+    ends = spark.range(2).select(F.lit("s").alias("station_id"), F.timestamp_seconds(F.col("id") * 300 * 4999).alias("time"),
+                                 F.col("id").cast("double").alias("level"))
+    for table in (dense_grid(ends, measures=["level"], flags=[], chunk=20),
+                  interpolate_time(ends, measures=["level"], flags=[], chunk=20)):
+        sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 5000 and max(sizes) <= 250
