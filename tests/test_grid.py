@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from levelwatch.operators.grid import dense_grid, feature_grid, interpolate_time, resample_buckets
 from levelwatch.operators.reports import grid_coverage, hazard_episodes
+from levelwatch.operators.scans import running_max_before
 
 
 def _readings(spark, rows, ddl="station_id string, t string, level double, outlier int"):
@@ -95,3 +96,12 @@ def test_tasks_of_a_large_grid_stay_small(spark, monkeypatch):
                   interpolate_time(ends, measures=["level"], flags=[], chunk=20)):
         sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 5000 and max(sizes) <= 250
+
+
+def test_tasks_of_a_large_scan_stay_small(spark, monkeypatch):
+    monkeypatch.setattr("levelwatch.session.PART_ROWS", 50)
+    rows = spark.range(5000).select(F.lit("s").alias("k"), "id", F.col("id").alias("v"))
+    scanned = running_max_before(rows, "k", "id", "v", 20, rows=5000)
+    sizes = [r["count"] for r in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 250
+    assert scanned.where(~F.col("_prior").eqNullSafe(F.when(F.col("id") > 0, F.col("id") - 1))).count() == 0
