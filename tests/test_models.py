@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from levelwatch.operators import models as M
 from levelwatch.operators.metrics import roc_auc
+from levelwatch.operators.quantiles import exact_medians
 from levelwatch.plans.models import evaluate_saved_model, score_readings_file
 from levelwatch.schema import FEATURE_COLUMNS
 
@@ -76,6 +77,17 @@ def test_medians_exact_and_zero_for_empty(spark):
     assert medians == {"a": (2.5, 4), "b": (0.0, 0)}
 
 
+def test_medians_with_repeats_and_nulls(spark):
+    rnd = np.random.default_rng(5)  # made-up values
+    values = np.stack([rnd.normal(size=2001), rnd.integers(0, 2, 2001), rnd.integers(0, 9, 2001) ** 3], axis=1)
+    rows = [(*map(float, v), None if k % 3 else float(v[0])) for k, v in enumerate(values)]
+    for n in (2001, 2000, 2, 1):
+        df = spark.createDataFrame(rows[:n], "a double, b double, c double, d double")
+        got, want = exact_medians(df, df.columns, accuracy=100), df.toPandas()
+        assert {c: got[c][0] for c in got} == want.count().to_dict()
+        assert {c: got[c][1] for c in got} == pytest.approx(want.median().to_dict(), rel=1e-14)
+
+
 def test_imputer_fills_only_nulls(spark):
     df = spark.createDataFrame([(None, 1.0), (5.0, None)], "a double, b double")
     out = M.imputer({"a": 2.5, "b": -1.0}, ["a", "b"]).transform(df).collect()
