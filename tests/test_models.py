@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from levelwatch.operators import classifiers as C
 from levelwatch.operators import models as M
 from levelwatch.operators.metrics import roc_auc
 from levelwatch.operators.quantiles import exact_medians
@@ -88,6 +89,29 @@ def test_medians_with_repeats_and_nulls(spark):
         assert {c: got[c][1] for c in got} == pytest.approx(want.median().to_dict(), rel=1e-14)
 
 
+def test_logistic_needs_few_passes_for_related_features(spark, learnable):
+    train = learnable.where("split = 'train'").withColumn("mean", (F.col("level_signal") + F.col("level_lag_1")) / 2 * 1000)
+    features = [*FEATURES, "mean"]
+    spark.sparkContext.setJobGroup("related", "fit")
+    M.fit_logistic(train, dict.fromkeys(features, 0.0), features)
+    spark.sparkContext.setJobGroup("other", "other tests")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("related")) < 25
+
+
+def test_best_split_leaves_the_least_impurity():
+    rnd = np.random.default_rng(8)
+    tried = np.array([[0, 2], [1, 3]])
+    sums = rnd.integers(0, 9, (2, 2, C.BINS, 2))  # place among the tried, node, range, class
+    sums[1] = rnd.permuted(sums[0], axis=1)  # each feature parts the same rows
+    best = C._best_splits(sums.ravel(), tried, 5)
+    impurity = lambda side: 2 * side[0] * side[1] / side.sum()
+    for node in range(2):
+        options = {(tried[node, j], cut): impurity(sums[j, node, :cut + 1].sum(0)) + impurity(sums[j, node, cut + 1:].sum(0))
+                   for j in range(2) for cut in range(C.BINS - 1)
+                   if min(sums[j, node, :cut + 1].sum(), sums[j, node, cut + 1:].sum()) >= 5}
+        assert options[best["feature"][node], best["cut"][node]] == pytest.approx(min(options.values()))
+
+
 def test_imputer_fills_only_nulls(spark):
     df = spark.createDataFrame([(None, 1.0), (5.0, None)], "a double, b double")
     out = M.imputer({"a": 2.5, "b": -1.0}, ["a", "b"]).transform(df).collect()
