@@ -109,3 +109,16 @@ def test_late_lines_across_chunks(spark):
         prior = running_max_before(typed, "file_name", "line_no", "time", chunk)
         late = sorted(r.line_no for r in prior.where(F.col("time") < F.col("_prior")).collect())
         assert late == [5, 10]
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark, export):
+    """Java runs methods of more than 8,000 bytes of code uncompiled, many times slower."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only then the whole plan is known before it runs
+    try:
+        plan = S.ingest_station_tables(*export)._jdf.queryExecution().executedPlan()
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        stages = debug.codegenStringSeq(plan)
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(sizes) < 8000
