@@ -142,3 +142,21 @@ def test_evaluation_needs_dataset_and_bundle(spark, tmp_path):
         evaluate_saved_model(spark, str(tmp_path / "absent"), str(tmp_path), str(tmp_path / "out"))
     with pytest.raises(FileNotFoundError, match="model bundle"):
         evaluate_saved_model(spark, str(tmp_path), str(tmp_path / "absent"), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("n", [1, 1003])
+def test_row_sets_lead_every_row_to_the_node_it_reaches_step_by_step(n):
+    rng = np.random.default_rng(1)
+    ranges = rng.integers(0, C.BINS, (5, n)).astype(np.uint8)
+    feature, cut, share = rng.integers(0, 5, 63), rng.integers(0, C.BINS, 63), rng.random(63)
+    feature[[4, 9, 12, *range(31, 63)]] = -1  # leaves at several depths
+    reached = []
+    for row in ranges.T:
+        node = 0
+        while feature[node] >= 0:
+            node = 2 * node + 1 + (row[feature[node]] > cut[node])
+        reached.append(share[node])
+    steps, shares = C._leaf_shares(feature, cut, share)
+    node, known = C._walk(C._row_sets(ranges), n, steps)
+    assert shares[node].tolist() == reached and len(steps) == 5
+    assert known.tolist() == [int(s in share[31:]) for s in reached]
