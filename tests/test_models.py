@@ -6,7 +6,9 @@ from levelwatch.operators import classifiers as C
 from levelwatch.operators import models as M
 from levelwatch.operators.metrics import roc_auc
 from levelwatch.operators.quantiles import exact_medians
+from levelwatch.plans import models as P
 from levelwatch.plans.models import evaluate_saved_model, score_readings_file
+from levelwatch.plans.stations import station_feature_grid
 from levelwatch.schema import FEATURE_COLUMNS
 
 FEATURES = ["level_signal", "level_lag_1", "hour"]
@@ -160,3 +162,26 @@ def test_row_sets_lead_every_row_to_the_node_it_reaches_step_by_step(n):
     node, known = C._walk(C._row_sets(ranges), n, steps)
     assert shares[node].tolist() == reached and len(steps) == 5
     assert known.tolist() == [int(s in share[31:]) for s in reached]
+
+
+def test_grid_scores_read_the_stored_grid(spark, tmp_path, monkeypatch):
+    # Made-up export for the test: two stations, one without any level.
+    header = "time,level,value_no_err,depth_s,raw_value,man_remove,ffill,stamp,outbound,frozen,outlier"
+    spark.createDataFrame([(f, header) for f in ("a.csv", "b.csv")], "file_name string, header_line string").write.parquet(f"{tmp_path}/station_csv_files.parquet")
+    lines = [(f, i, f"2025-01-06 00:{5 * i:02d}:00,{level},1,1,1,0,0,0,0,0,0") for f, level in (("a.csv", "1.5"), ("b.csv", "")) for i in range(8)]
+    spark.createDataFrame(lines, "file_name string, line_no long, line_text string").write.parquet(f"{tmp_path}/station_csv_lines.parquet")
+    station_feature_grid(spark, str(tmp_path))
+
+    class Half:
+        meta = {"prediction_horizon_minutes": 30}
+
+        def score(self, rows, name):
+            return rows.withColumn(name, F.col("level_signal") / 3)
+
+    def built_again(*_, **__):
+        raise AssertionError("the stored grid was not read")
+
+    monkeypatch.setattr(P, "model_bundle", lambda *_: Half())
+    monkeypatch.setattr("levelwatch.operators.grid._grid_frame", built_again)
+    row, = P.file_scores_grid_path(spark, str(tmp_path)).collect()
+    assert (row.station_id, row.time.minute, row.risk_score, row.risk_level, row.predicted_hazard_minutes) == ("a", 35, 0.5, "medium", 30)
